@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ..functions.text import DESC_PREFIX_CHARS, is_blank
-from ..operators.dedup import dedup_reviews
+from ..operators.dedup import dedup_purchases, dedup_reviews
 from ..sources.tables import SCHEMAS, SHOP_TABLES, Tables
 
 # Statuses a funding may carry, compared exactly: in progress, ended, upcoming, cancelled.
@@ -182,3 +182,13 @@ def tag_name_conflicts(t: Tables) -> DataFrame:
         F.transform("s", lambda x: x["tag_id"]).alias("tag_ids"),
         F.transform("s", lambda x: x["tag_name"]).alias("names"),
     )
+
+
+def purchase_dedup(t: Tables) -> DataFrame:
+    """One row per order_id; nothing else changes."""
+    return dedup_purchases(t.purchases)
+
+
+def review_dedup(t: Tables) -> DataFrame:
+    """One row per review_id; nothing else changes."""
+    return dedup_reviews(t.reviews)

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from ..functions.scores import rank_key
 from ..operators.cosine_topk import score_blocks
+from ..operators.pagerank import partition_by_group
 from ..operators.tfidf import capped_vocabulary
 from ..operators.topk import top_k_per_group
 from ..sources.tables import Tables
@@ -132,16 +133,19 @@ def _vocabulary_fn(shared: list[tuple[str, int, int]], n_candidates: int, max_te
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            d = batch.to_pydict()
             out_n, out_depth, out_terms, out_idf = [], [], [], []
-            for m_total, own in zip(d["m_total"], d["own"]):
+            m_totals = batch.column("m_total").to_pylist()
+            terms_col = batch.column("own_terms").to_pylist()
+            totals_col = batch.column("own_totals").to_pylist()
+            dfs_col = batch.column("own_dfs").to_pylist()
+            for m_total, o_terms, o_tot, o_df in zip(m_totals, terms_col, totals_col, dfs_col):
                 n_docs = int(m_total) + n_candidates
-                own = own or []
-                own_terms = {o["term"] for o in own}
+                o_terms = o_terms or []
+                own_set = set(o_terms)
                 shared_iter = (
-                    (-v_tot[j], v_terms[j], j, 0) for j in range(len(v_terms)) if v_terms[j] not in own_terms
+                    (-v_tot[j], v_terms[j], j, 0) for j in range(len(v_terms)) if v_terms[j] not in own_set
                 )
-                own_sorted = sorted((-o["total"], o["term"], -1, o["df"]) for o in own)
+                own_sorted = sorted(zip([-x for x in (o_tot or [])], o_terms, [-1] * len(o_terms), o_df or []))
                 depth, kept = 0, 0
                 s_terms, s_idf = [], []
                 for _, term, j, df in heapq.merge(shared_iter, own_sorted):
@@ -159,7 +163,7 @@ def _vocabulary_fn(shared: list[tuple[str, int, int]], n_candidates: int, max_te
                 out_idf.append(s_idf)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "user_id": d["user_id"],
+                    "user_id": batch.column("user_id"),
                     "n_docs": out_n,
                     "depth": out_depth,
                     "s_terms": out_terms,
@@ -204,10 +208,18 @@ def user_vocabularies(t: Tables, docs: DataFrame, hist_tf: DataFrame, shared, n_
         )
     )
     own_top = top_k_per_group(own, ["user_id"], [F.col("total").desc(), F.col("term").asc()], max_terms)
-    own_lists = own_top.groupBy("user_id").agg(F.collect_list(F.struct("term", "total", "df")).alias("own"))
+    own_lists = own_top.groupBy("user_id").agg(
+        F.collect_list("term").alias("own_terms"),
+        F.collect_list("total").alias("own_totals"),
+        F.collect_list("df").alias("own_dfs"),
+    )
     m_total = docs.groupBy("user_id").agg(F.sum("m").cast("bigint").alias("m_total"))
-    base = m_total.join(own_lists, "user_id", "left").select("user_id", "m_total", "own")
-    return base.mapInArrow(_vocabulary_fn(shared, n_candidates, max_terms), VOCAB_SCHEMA)
+    base = m_total.join(own_lists, "user_id", "left").select(
+        "user_id", "m_total", "own_terms", "own_totals", "own_dfs"
+    )
+    return partition_by_group(base, ["user_id"]).mapInArrow(
+        _vocabulary_fn(shared, n_candidates, max_terms), VOCAB_SCHEMA
+    )
 
 
 def text_profiles(vocab: DataFrame, docs: DataFrame, hist_tf: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ from ..operators.topk import top_k_per_group
 from ..sources.tables import Tables
 from .catalog import tag_links
 
-_ZERO = F.lit(0).cast("bigint")
+
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def _units(c: str = "qty"):
-    return F.sum(F.coalesce(F.col(c), _ZERO)).cast("bigint")
+    return F.sum(F.coalesce(F.col(c), _zero())).cast("bigint")
 
 
 def funding_buyer_counts(t: Tables) -> DataFrame:
@@ -108,10 +111,10 @@ def store_sales_summary(t: Tables) -> DataFrame:
         .join(sales, "store_id", "left")
         .select(
             "store_id",
-            F.coalesce("fundings", _ZERO).alias("fundings"),
-            F.coalesce("active_fundings", _ZERO).alias("active_fundings"),
-            F.coalesce("buyers", _ZERO).alias("buyers"),
-            F.coalesce("units", _ZERO).alias("units"),
+            F.coalesce("fundings", _zero()).alias("fundings"),
+            F.coalesce("active_fundings", _zero()).alias("active_fundings"),
+            F.coalesce("buyers", _zero()).alias("buyers"),
+            F.coalesce("units", _zero()).alias("units"),
         )
     )
 
@@ -153,8 +156,8 @@ def tag_popularity(t: Tables) -> DataFrame:
     return carried.join(sales, "tag_name", "left").select(
         "tag_name",
         "fundings",
-        F.coalesce("buyers", _ZERO).alias("buyers"),
-        F.coalesce("units", _ZERO).alias("units"),
+        F.coalesce("buyers", _zero()).alias("buyers"),
+        F.coalesce("units", _zero()).alias("units"),
     )
 
 

@@ -72,7 +72,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
         for dirpath, _, files in os.walk(root):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.join("fundscope", os.path.relpath(full, root)))
     spark.sparkContext.addPyFile(zpath)
