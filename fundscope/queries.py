@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import approx, catalog, checks, classify, recommend, reports, summaries, text_features
-from .session import ship_package, tune
+from .plans import approx, catalog, checks, classify, recommend, reports, sinks, summaries, text_features
+from .session import scratch_path, ship_package, tune
 from .sources.tables import Tables
 
 
@@ -258,3 +258,58 @@ def document_textrank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify.review_sentiment_classifier(_tables(spark, base_dir))
+
+
+# ---- exports and table writes
+
+
+def recommendation_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write one JSON object per user to ``out_dir`` (a fresh shared folder by default) and read it back."""
+    out_dir = out_dir or scratch_path(spark, "recommendation-json")
+    sinks.write_json(sinks.recommendation_json(_tables(spark, base_dir), as_of), out_dir)
+    return spark.read.json(out_dir)
+
+
+def summary_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one JSON object per product to ``out_dir`` (a fresh shared folder by default) and read it back."""
+    out_dir = out_dir or scratch_path(spark, "summary-json")
+    sinks.write_json(sinks.summary_json(_tables(spark, base_dir)), out_dir)
+    return spark.read.json(out_dir)
+
+
+def write_recommendations(spark: SparkSession, base_dir: str, out_path: str, as_of=None, user_ids=None) -> DataFrame:
+    """Replace the given users' rows (all users by default) in the recommendations table at ``out_path``."""
+    sinks.write_recommendations(_tables(spark, base_dir), out_path, as_of, user_ids)
+    return sinks.read_recommendations(spark, out_path)
+
+
+def write_review_summaries(spark: SparkSession, base_dir: str, out_path: str, product_ids=None) -> DataFrame:
+    """Replace the given products' rows (all by default) in the summary table at ``out_path``."""
+    sinks.write_review_summaries(_tables(spark, base_dir), out_path, product_ids)
+    return sinks.read_review_summaries(spark, out_path)
+
+
+def write_purchase_dedup(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    sinks.save_table(checks.purchase_dedup(_tables(spark, base_dir)), out_path)
+    return spark.read.parquet(out_path)
+
+
+def write_review_dedup(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    sinks.save_table(checks.review_dedup(_tables(spark, base_dir)), out_path)
+    return spark.read.parquet(out_path)
+
+
+def write_funding_validation(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    sinks.save_table(checks.funding_validation(_tables(spark, base_dir)), out_path)
+    return spark.read.parquet(out_path)
+
+
+def write_review_validation(spark: SparkSession, base_dir: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write clean and quarantined reviews; returns the quarantine table."""
+    sinks.write_review_validation(_tables(spark, base_dir), clean_path, quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def write_user_routing(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    sinks.save_table(catalog.user_routing(_tables(spark, base_dir)), out_path)
+    return spark.read.parquet(out_path)

@@ -34,16 +34,21 @@ def tune(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming progress write below it.  It must
-    be set by whoever runs the job, because a machine-local folder would not
-    survive the loss of an executor.
+    Jobs that cut lineage, export files or keep streaming progress write below
+    it.  On a cluster it must name shared storage.  Only a session that leaves
+    it unset (a single-machine run) gets a fresh local folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jd = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jd.get() if jd.isDefined() else None
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="fundscope-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
