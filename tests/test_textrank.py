@@ -90,10 +90,10 @@ def test_latest_window_counts_empty_reviews_and_copies_once(spark):
 
 def test_split_handles_no_break_space_and_separators(spark):
     rows = [{"review_id": 1, "product_id": 1, "rating": 5.0,
-             "content": "첫 문장입니다. 둘째 문장이에요!\u001c셋째 문장인가요?\n넷째 문장",
+             "content": "첫 문장입니다. 둘째 문장이에요!\u00a0셋째 문장인가요?\u001c넷째 문장이에요\n다섯째 문장\n짧아",
              "created_at": ts("2025-01-01 00:00:00")}]
     s = summaries.review_sentences(_reviews(spark, rows)).orderBy("pos").collect()
-    assert [r.sentence for r in s] == ["첫 문장입니다.", "둘째 문장이에요!", "셋째 문장인가요?", "넷째 문장"]
+    assert [r.sentence for r in s] == ["첫 문장입니다.", "둘째 문장이에요!", "셋째 문장인가요?", "넷째 문장이에요", "다섯째 문장"]
 
 
 def test_similarity_rows_match_dense_products(spark):
