@@ -207,6 +207,15 @@ def user_vocabularies(t: Tables, docs: DataFrame, hist_tf: DataFrame, shared, n_
             (F.coalesce("c_df", F.lit(0)) + F.col("h_df")).cast("bigint").alias("df"),
         )
     )
+    # Every shared term is in the user's merged list with a key at least its
+    # shared key, so the user's cut never falls below the last shared term: an
+    # own term ranked after it cannot enter the vocabulary and is dropped here.
+    if len(shared) >= max_terms:
+        last_term, last_total = shared[-1][0], shared[-1][1]
+        own = own.where(
+            (F.col("total") > F.lit(last_total))
+            | ((F.col("total") == F.lit(last_total)) & (F.col("term") <= F.lit(last_term)))
+        )
     own_top = top_k_per_group(own, ["user_id"], [F.col("total").desc(), F.col("term").asc()], max_terms)
     own_lists = own_top.groupBy("user_id").agg(
         F.collect_list("term").alias("own_terms"),
