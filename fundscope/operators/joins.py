@@ -1,0 +1,36 @@
+"""Joins whose output is much larger than their inputs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .pagerank import partition_by_group
+
+# Largest side, in rows, that is copied to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fan_out_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Inner join where each left row matches many right rows.
+
+    Adaptive execution sizes shuffle partitions by their input, so a small
+    left side would be merged into a few partitions and the much larger
+    output produced by a few tasks.  The left side is therefore spread over a
+    fixed number of partitions by ``spread_by`` first.  The right side is
+    broadcast when its row count is within ``max_broadcast_rows`` (checked,
+    not estimated); otherwise both sides are shuffled on the join keys and
+    skewed keys are split by adaptive execution.
+    """
+    n = right.count()
+    if n <= max_broadcast_rows:
+        return partition_by_group(left, list(spread_by)).join(F.broadcast(right), list(on), "inner")
+    return left.join(right, list(on), "inner")

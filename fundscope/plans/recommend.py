@@ -19,19 +19,20 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scores import rank_key
 from ..operators.cosine_topk import score_blocks
+from ..operators.joins import fan_out_join
 from ..operators.pagerank import partition_by_group
 from ..operators.tfidf import capped_vocabulary
 from ..operators.topk import top_k_per_group
+from ..session import shared_dir
 from ..sources.tables import Tables
 from .catalog import (
     active_candidates,
@@ -95,8 +96,11 @@ def history_documents(t: Tables, user_ids=None) -> DataFrame:
 
 
 def history_term_counts(docs: DataFrame, ftc: DataFrame) -> DataFrame:
-    """``(user_id, funding_id, m, term, tf)``: the terms of every history document."""
-    return docs.join(ftc, "funding_id", "inner")
+    """``(user_id, funding_id, m, term, tf)``: the terms of every history document.
+
+    Each history row expands into all terms of its funding, spread over tasks by user.
+    """
+    return fan_out_join(docs, ftc, ["funding_id"], ["user_id"])
 
 
 def shared_vocabulary(t: Tables, max_terms: int = MAX_TERMS) -> list[tuple[str, int, int]]:
@@ -231,25 +235,24 @@ def user_vocabularies(t: Tables, docs: DataFrame, hist_tf: DataFrame, shared, n_
     )
 
 
-def text_profiles(vocab: DataFrame, docs: DataFrame, hist_tf: DataFrame) -> DataFrame:
+def text_profiles(vocab: DataFrame, hist_tf: DataFrame, n_candidates: int) -> DataFrame:
     """``(user_id, term, idf, weight)``: each user's mean unit-length TF-IDF vector over history rows.
 
     History documents are normalised over the user's vocabulary; the mean
-    counts each document ``m`` times and divides by the user's row count.
+    counts each document ``m`` times and divides by the user's row count,
+    which is the user's document count less the candidates.
     """
-    s = vocab.select("user_id", F.explode(F.arrays_zip("s_terms", "s_idf")).alias("z")).select(
-        "user_id", F.col("z.s_terms").alias("term"), F.col("z.s_idf").alias("idf")
-    )
+    s = vocab.select(
+        "user_id",
+        (F.col("n_docs") - F.lit(n_candidates)).alias("m_total"),
+        F.explode(F.arrays_zip("s_terms", "s_idf")).alias("z"),
+    ).select("user_id", "m_total", F.col("z.s_terms").alias("term"), F.col("z.s_idf").alias("idf"))
     w = hist_tf.join(s, ["user_id", "term"], "inner").withColumn("w", F.col("tf") * F.col("idf"))
-    norms = w.groupBy("user_id", "funding_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    m_total = docs.groupBy("user_id").agg(F.sum("m").alias("m_total"))
-    return (
-        w.join(norms, ["user_id", "funding_id"], "inner")
-        .groupBy("user_id", "term", "idf")
-        .agg(F.sum(F.col("m") * F.col("w") / F.col("norm")).alias("wsum"))
-        .join(m_total, "user_id", "inner")
-        .select("user_id", "term", "idf", (F.col("wsum") / F.col("m_total")).alias("weight"))
-    )
+    doc = Window.partitionBy("user_id", "funding_id")
+    w = w.withColumn("norm", F.sqrt(F.sum(F.col("w") * F.col("w")).over(doc)))
+    return w.groupBy("user_id", "term", "idf", "m_total").agg(
+        (F.sum(F.col("m") * F.col("w") / F.col("norm")) / F.first("m_total")).alias("weight")
+    ).select("user_id", "term", "idf", "weight")
 
 
 def tag_profiles(t: Tables, user_ids=None) -> DataFrame:
@@ -294,12 +297,15 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
     shared = shared_vocabulary(t, max_terms)
     n_candidates = candidate_ids(t).count()
     docs = history_documents(t, user_ids)
-    ftc = funding_term_counts(t)
-    hist_tf = history_term_counts(docs, ftc)
+    # The history rows per (user, funding, term) feed both the vocabularies and
+    # the profile weights; they are written once to the shared checkpoint
+    # folder instead of being joined twice.
+    shared_dir(t.spark)
+    hist_tf = history_term_counts(docs, funding_term_counts(t)).checkpoint(eager=True)
     vocab = user_vocabularies(t, docs, hist_tf, shared, n_candidates, max_terms)
     # Users whose vocabulary is empty get no hybrid rows.
     vocab = vocab.where((F.col("depth") > 0) | (F.size("s_terms") > 0))
-    prof = text_profiles(vocab, docs, hist_tf)
+    prof = text_profiles(vocab, hist_tf, n_candidates)
     text_lists = prof.groupBy("user_id").agg(
         F.collect_list("term").alias("a_terms"),
         F.collect_list(F.col("weight") * F.col("idf")).alias("a_vals"),
@@ -328,7 +334,12 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
 def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_TERMS) -> DataFrame:
     """For each known user with tagged history and a non-empty vocabulary, the ``k`` closest candidates."""
     users, cands, shared, n_candidates, _ = hybrid_inputs(t, user_ids, max_terms)
-    n_users = _restrict_users(t.users.select("user_id"), user_ids).count()
+    # The profiles (one row per user) are written once to the shared checkpoint
+    # folder: the history joins behind them run a single time, and a lost
+    # executor during scoring re-reads them instead of recomputing them.
+    shared_dir(t.spark)
+    users = users.checkpoint(eager=True)
+    n_users = users.count()
     pairs = score_blocks(
         users,
         cands,

@@ -32,7 +32,9 @@ def funding_term_counts(t: Tables) -> DataFrame:
 
 
 def candidate_term_counts(t: Tables) -> DataFrame:
-    return funding_term_counts(t).join(candidate_ids(t), "funding_id", "left_semi")
+    """``(funding_id, term, tf)`` of the recommendable fundings; only their texts are tokenised."""
+    texts = funding_texts(t).join(candidate_ids(t), "funding_id", "left_semi")
+    return term_counts(texts, ["funding_id"], "text")
 
 
 def candidate_vocabulary(t: Tables, max_terms: int = MAX_TERMS) -> DataFrame:
