@@ -1,7 +1,7 @@
 """A review sentiment classifier learned from star ratings.
 
 Spark ML pipeline: terms as the recommender tokenises them, hashed term
-frequencies, IDF weighting and logistic regression.  Training, scoring and
+frequencies and logistic regression.  Training, scoring and
 evaluation all run distributed; the fitted model is a few hundred
 thousand coefficients.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from ..sources.tables import Tables
 
 # Hashed feature space and regularisation of the logistic regression.
 NUM_FEATURES = 1 << 18
-REG_PARAM = 0.01
+REG_PARAM = 0.05
 MAX_ITER = 50
 
 # Reviews whose id leaves this remainder modulo 5 are held out for evaluation.
@@ -29,11 +29,15 @@ HOLDOUT_MOD = 5
 
 
 def _pipeline() -> Pipeline:
+    """Hashed term frequencies, then L2-regularised logistic regression.
+
+    The regression standardises every feature, so IDF weighting would not
+    change the fitted model and is left out.
+    """
     tok = RegexTokenizer(inputCol="content", outputCol="tokens", pattern=TERM_PATTERN, gaps=False, toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES)
-    idf = IDF(inputCol="tf", outputCol="features")
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=REG_PARAM, maxIter=MAX_ITER)
-    return Pipeline(stages=[tok, tf, idf, lr])
+    return Pipeline(stages=[tok, tf, lr])
 
 
 def labelled_reviews(t: Tables) -> DataFrame:
