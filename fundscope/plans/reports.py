@@ -225,3 +225,31 @@ def orphan_reviews(t: Tables) -> DataFrame:
     )
     products = t.products.select("product_id").distinct()
     return per_product.join(products, "product_id", "left_anti")
+
+
+def funding_progress(t: Tables) -> DataFrame:
+    """Per funding: recorded progress toward its goal beside the units its distinct orders add up to.
+
+    ``progress`` is ``current_qty / target_qty`` (NULL without a positive
+    goal); ``units_gap`` is the recorded ``current_qty`` less the units
+    ordered, so a non-zero gap points at orders missing from the order table
+    or a counter kept by hand.
+    """
+    per_funding = (
+        dedup_purchases(t.purchases.select("order_id", "user_id", "funding_id", "qty"))
+        .groupBy("funding_id")
+        .agg(_units().alias("units_ordered"), F.countDistinct("user_id").alias("buyers"))
+    )
+    f = t.fundings.select("funding_id", "status", "target_qty", "current_qty")
+    j = f.join(per_funding, "funding_id", "left")
+    ordered = F.coalesce("units_ordered", _zero())
+    return j.select(
+        "funding_id",
+        "status",
+        "target_qty",
+        "current_qty",
+        ordered.alias("units_ordered"),
+        F.coalesce("buyers", _zero()).alias("buyers"),
+        F.when(F.col("target_qty") > 0, F.col("current_qty").cast("double") / F.col("target_qty")).alias("progress"),
+        (F.col("current_qty") - ordered).alias("units_gap"),
+    )

@@ -313,3 +313,7 @@ def write_review_validation(spark: SparkSession, base_dir: str, clean_path: str,
 def write_user_routing(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
     sinks.save_table(catalog.user_routing(_tables(spark, base_dir)), out_path)
     return spark.read.parquet(out_path)
+
+
+def funding_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.funding_progress(_tables(spark, base_dir))
