@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import catalog, checks, recommend, summaries
@@ -183,27 +184,94 @@ def read_rating_stats(spark: SparkSession, out_path: str) -> DataFrame:
     return bt.read_latest(spark, out_path, ["product_id"]).select("product_id", "avg_rating", "review_cnt")
 
 
+LATEST_FIELDS = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("review_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("created_us", T.LongType()),
+    ]
+)
+LATEST_STATE = T.StructType(
+    [
+        T.StructField("review_ids", T.ArrayType(T.LongType())),
+        T.StructField("ratings", T.ArrayType(T.DoubleType())),
+        T.StructField("contents", T.ArrayType(T.StringType())),
+        T.StructField("created_us", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def _window_merge(n: int):
+    """Merge a product's kept window (state) with its new reviews; emit the new window."""
+
+    def fn(key, pdfs, state):
+        import pandas as pd
+
+        parts = list(pdfs)
+        if state.exists:
+            ids, ratings, contents, created = state.get
+            parts.append(pd.DataFrame({"review_id": list(ids), "rating": list(ratings),
+                                       "content": list(contents), "created_us": list(created)}))
+        frame = pd.concat(parts, ignore_index=True).drop_duplicates("review_id")
+        frame["created_us"] = frame["created_us"].astype("float64")
+        frame["_null"] = frame["created_us"].isna()
+        frame = frame.sort_values(["_null", "created_us", "review_id"], ascending=[False, False, False]).head(n)
+        created = [None if pd.isna(v) else int(v) for v in frame["created_us"]]
+        ratings = [None if pd.isna(v) else float(v) for v in frame["rating"]]
+        state.update((frame["review_id"].astype("int64").tolist(), ratings, frame["content"].tolist(), created))
+        yield pd.DataFrame(
+            {
+                "product_id": [key[0]] * len(frame),
+                "rank": list(range(1, len(frame) + 1)),
+                "review_id": frame["review_id"].astype("int64").tolist(),
+                "rating": ratings,
+                "content": frame["content"].tolist(),
+                "created_us": pd.array(created, dtype="Int64"),
+            }
+        )
+
+    return fn
+
+
 def latest_reviews(reviews: DataFrame, out_path: str, checkpoint: str, n: int = summaries.LATEST_REVIEWS,
                    trigger=None) -> StreamingQuery:
-    """Keep each product's ``n`` newest reviews; products touched by a batch get their window rebuilt.
+    """Keep each product's ``n`` newest reviews in keyed state; touched products get their window rewritten.
 
-    A product's new window is computed from its previous window plus the
-    batch's reviews: a review outside the previous window is older than all
-    ``n`` kept ones, so it can never re-enter.
+    The state of a product is its current window (at most ``n`` reviews), so
+    it stays bounded however many reviews the product receives.  A new review
+    enters only if it is newer than the oldest kept one; a copy of a kept
+    review is merged away by its id, and a copy of a displaced review is as
+    old as the original, so it stays out.
     """
     spark = reviews.sparkSession
     _prepare(spark)
-    cols = ["product_id", "review_id", "rating", "content", "created_at"]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rows = reviews.select(
+        "product_id",
+        "review_id",
+        "rating",
+        "content",
+        F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")).alias("created_us"),
+    )
+    windows = rows.groupBy("product_id").applyInPandasWithState(
+        _window_merge(n), LATEST_FIELDS, LATEST_STATE, "update", "NoTimeout"
+    )
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*cols)
-        touched = new.select("product_id").distinct()
-        prev = bt.read_latest_groups(spark, out_path, ["product_id"])
-        if prev is not None:
-            new = new.unionByName(prev.join(touched, "product_id", "left_semi").select(*cols))
-        bt.write_batch(summaries.latest_reviews_of(new, n), out_path, batch_id)
+        out = batch.select(
+            "product_id",
+            "rank",
+            "review_id",
+            "rating",
+            "content",
+            F.timestamp_add("MICROSECOND", F.col("created_us"), epoch).alias("created_at"),
+        )
+        bt.write_batch(out, out_path, batch_id)
 
-    return _foreach(reviews.dropDuplicates(["review_id"]), checkpoint, "append", fn, trigger)
+    return _foreach(windows, checkpoint, "update", fn, trigger)
 
 
 def read_latest_reviews(spark: SparkSession, out_path: str) -> DataFrame:
