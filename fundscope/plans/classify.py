@@ -1,6 +1,6 @@
 """A review sentiment classifier learned from star ratings.
 
-Spark ML pipeline: terms as the recommender tokenises them, hashed term
+A Spark ML model: terms as the recommender tokenises them, hashed term
 frequencies and logistic regression.  Training, scoring and
 evaluation all run distributed; the fitted model is a few hundred
 thousand coefficients.
@@ -28,7 +28,7 @@ MAX_ITER = 50
 HOLDOUT_MOD = 5
 
 
-def _pipeline() -> Pipeline:
+def _model() -> Pipeline:
     """Hashed term frequencies, then L2-regularised logistic regression.
 
     The regression standardises every feature, so IDF weighting would not
@@ -56,7 +56,7 @@ def fit_and_score(t: Tables) -> DataFrame:
     """Scores of every review with text, with its label and hold-out flag."""
     data = labelled_reviews(t)
     train = data.where(F.col("label").isNotNull() & ~F.col("holdout"))
-    model = _pipeline().fit(train)
+    model = _model().fit(train)
     scored = model.transform(data)
     return scored.select(
         "review_id",

@@ -1,4 +1,7 @@
-"""Small hand-built tables with the declared schemas (missing columns are NULL)."""
+"""Small hand-built tables with the declared schemas (missing columns are NULL).
+
+All rows built with these helpers are made up for the tests.
+"""
 
 from __future__ import annotations
 
