@@ -302,7 +302,9 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
     # folder instead of being joined twice.
     shared_dir(t.spark)
     hist_tf = history_term_counts(docs, funding_term_counts(t)).checkpoint(eager=True)
-    vocab = user_vocabularies(t, docs, hist_tf, shared, n_candidates, max_terms)
+    # One row per user; both the profile weights and the final profile rows
+    # read it, so it is written once rather than computed twice.
+    vocab = user_vocabularies(t, docs, hist_tf, shared, n_candidates, max_terms).checkpoint(eager=True)
     # Users whose vocabulary is empty get no hybrid rows.
     vocab = vocab.where((F.col("depth") > 0) | (F.size("s_terms") > 0))
     prof = text_profiles(vocab, hist_tf, n_candidates)
