@@ -60,24 +60,38 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (the role of ``--py-files``).
 
     Grouped Arrow functions of the jobs are pickled by reference to their
-    module, so executors need the package.  It is zipped once per session on
-    the driver and distributed through Spark's file server.
+    module, so executors need the package.  It is zipped once per session
+    into the shared checkpoint folder (uploaded through the Hadoop file
+    system when that folder is remote) and distributed by Spark.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     conf_key = "spark.fundscope.shipped"
     if spark.conf.get(conf_key, "false") == "true":
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="fundscope-pkg-")
-    zpath = os.path.join(out_dir, "fundscope.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for dirpath, _, files in os.walk(root):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.join("fundscope", os.path.relpath(full, root)))
-    spark.sparkContext.addPyFile(zpath)
+    target = f"{shared_dir(spark)}/fundscope-{uuid.uuid4().hex[:12]}.zip"
+    if target.startswith("file:") or "://" not in target:
+        local = target[len("file:"):] if target.startswith("file:") else target
+        local = "/" + local.lstrip("/") if target.startswith("file:") else local
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as fh:
+            fh.write(buf.getvalue())
+    else:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(path, True)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(conf_key, "true")
