@@ -98,9 +98,11 @@ def history_documents(t: Tables, user_ids=None) -> DataFrame:
 def history_term_counts(docs: DataFrame, ftc: DataFrame) -> DataFrame:
     """``(user_id, funding_id, m, term, tf)``: the terms of every history document.
 
-    Each history row expands into all terms of its funding, spread over tasks by user.
+    Each history row expands into all terms of its funding.  Rows are spread
+    over tasks by (user, funding), one row per pair, so neither a heavy buyer
+    nor the hot funding lands in one task.
     """
-    return fan_out_join(docs, ftc, ["funding_id"], ["user_id"])
+    return fan_out_join(docs, ftc, ["funding_id"], ["user_id", "funding_id"])
 
 
 def shared_vocabulary(t: Tables, max_terms: int = MAX_TERMS) -> list[tuple[str, int, int]]:
