@@ -30,3 +30,15 @@ def test_one_product_equals_full_run(spark, sf0001):
         one = summaries.review_summaries(t, product_ids=[pid]).collect()
         assert len(one) == 1
         assert (one[0].positive, one[0].negative) == full[pid]
+
+
+def test_coverage_agrees_with_recommendation_rows(spark, sf0001):
+    t = Tables(spark, sf0001)
+    recs = recommend.recommendations(t).select("userId", "rank", "fundingId").toPandas()
+    cold = {r.funding_id for r in recommend.cold_start_top10(t).collect()}
+    want = {
+        fid: (g["userId"].nunique(), int(g["rank"].min()), fid in cold)
+        for fid, g in recs.groupby("fundingId")
+    }
+    got = {r.fundingId: (r.users, r.best_rank, r.in_cold_list) for r in recommend.recommendation_coverage(t).collect()}
+    assert got == want
