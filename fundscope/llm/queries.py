@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import exact_dedup, language, mixing, toxicity, warc
+from . import exact_dedup, language, mixing, near_dedup, toxicity, warc
 from .common import held_out, read_table
 
 
@@ -47,3 +47,8 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its group of near copies, linked at a similarity of 0.75."""
+    return near_dedup.near_duplicate_groups(read_table(spark, base_dir, "documents"))
