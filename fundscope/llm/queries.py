@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import exact_dedup, language, mixing, near_dedup, toxicity, warc
-from .common import held_out, read_table
+from . import exact_dedup, language, mixing, near_dedup, packing, topk_search, toxicity, warc
+from .common import default_tokenizer, held_out, read_table
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,3 +52,13 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its group of near copies, linked at a similarity of 0.75."""
     return near_dedup.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens beside their lexical neighbours."""
+    return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_file or default_tokenizer())
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 vectors with the highest inner product for every hundredth vector."""
+    return topk_search.top_scores(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -9,11 +9,13 @@ gives the score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import map_batches
@@ -22,6 +24,7 @@ from .ngrams import hashed_ngrams
 ORDERS = (3, 4, 5)
 BITS = 18
 SCALE = 10.0
+THRESHOLD = 0.7
 
 
 @dataclass(frozen=True)
@@ -115,22 +118,28 @@ def score_text(model: ToxicityModel, text: str | None) -> float:
     return float(_logistic(model.bias + SCALE * model.weights[found].sum() / np.sqrt(max(1, len(found)))))
 
 
+def scorer(model: ToxicityModel) -> Callable[[str], Column]:
+    """A function of a text column that gives its score, 0 to 1."""
+
+    @F.pandas_udf("double")
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series([score_text(model, t) for t in texts], dtype="float64")
+
+    return scores
+
+
 def score(
-    texts: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.7
+    texts: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
     """``(id, score, predicted)`` for every row, from its whole text.
 
     NULL scores as the empty text.  Repeated rows are scored each on its own,
     and columns other than the two named are not read.
     """
-    rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
+    scored = texts.select(id_col, scorer(model)(text_col).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-    def scores(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = pa.array([score_text(model, t) for t in batch.column("text").to_pylist()], pa.float64())
-        return pa.RecordBatch.from_arrays([batch.column("id"), found], names=["id", "score"])
 
-    scored = map_batches(rows, scores, f"id {id_type}, score double")
-    return scored.select(
-        F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+def without_toxic(texts: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows whose text scores below ``threshold``, with all their columns."""
+    return texts.where(scorer(model)(text_col) < threshold)
