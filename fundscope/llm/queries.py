@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import exact_dedup, language, mixing, near_dedup, packing, topk_search, toxicity, warc
+from . import exact_dedup, language, mixing, near_dedup, packing, substring_dedup, topk_search, toxicity, warc
 from .common import default_tokenizer, held_out, read_table
 
 
@@ -62,3 +62,8 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_file: str | N
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10 vectors with the highest inner product for every hundredth vector."""
     return topk_search.top_scores(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document goes when strings of 100 bytes that occur earlier are removed."""
+    return substring_dedup.remove_repeats(read_table(spark, base_dir, "documents")).drop("kept")
