@@ -155,18 +155,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     numbers.  Columns other than the two named are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    marks = marked_stretches(rows)
+    # Used twice as it is, so that the texts are shuffled once.
+    marked = rows.join(marked_stretches(rows), "id", "left")
 
     def open_stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for doc, text, marks in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "marks"))):
             data = (text or "").encode("utf-8", "replace")
-            found += [(m["anchor"], doc, m["start"], data[m["start"] : m["end"] + SPAN - 1]) for m in marks if m["anchor"] is not None]
+            found += [(m["anchor"], doc, m["start"], data[m["start"] : m["end"] + SPAN - 1]) for m in marks or () if m["anchor"] is not None]
         anchor, ids, start, parts = zip(*found) if found else ((), (), (), ())
         arrays = [pa.array(anchor, pa.int64()), pa.array(ids, pa.int64()), pa.array(start, pa.int32()), pa.array(parts, pa.binary())]
         return pa.RecordBatch.from_arrays(arrays, names=["anchor", "id", "start", "stretch"])
 
-    buckets = map_batches(rows.join(marks, "id"), open_stretches, "anchor long, id long, start int, stretch binary")
+    buckets = map_batches(marked, open_stretches, "anchor long, id long, start int, stretch binary")
     sorted_buckets = buckets.repartition("anchor").sortWithinPartitions("anchor")
     late = sorted_buckets.mapInArrow(_sort_buckets, "id long, start int, end int")
     late = late.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("late"))
@@ -191,4 +192,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return map_batches(rows.join(marks, "id", "left").join(late, "id", "left"), remove, schema).withColumnRenamed("id", id_col)
+    return map_batches(marked.join(late, "id", "left"), remove, schema).withColumnRenamed("id", id_col)
