@@ -23,6 +23,7 @@ from .common import map_batches
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # An empty gzip member.  It stands between the records, as the file writer wants a separator.
 SEPARATOR = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\x03\x03\x00" + bytes(8)
+STEP = 8192
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 RECORDS = (
@@ -141,12 +142,18 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int] | None:
 
 
 def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
-    unpacker = zlib.decompressobj(31)
+    """The gzip member at ``start``, unpacked, and the position after it, or None if it is damaged."""
+    unpacker, out, at = zlib.decompressobj(31), [], start
     try:
-        out = unpacker.decompress(memoryview(data)[start:])
+        while not unpacker.eof:
+            if at >= len(data):
+                return None
+            # In small steps: what follows the member is copied each time.
+            out.append(unpacker.decompress(data[at : at + STEP]))
+            at += STEP
     except zlib.error:
         return None
-    return (out, len(data) - len(unpacker.unused_data)) if unpacker.eof else None
+    return b"".join(out), min(at, len(data)) - len(unpacker.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
