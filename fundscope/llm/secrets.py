@@ -120,6 +120,7 @@ def fit(
         .where(F.col(label_col).isin(0, 1))
         .orderBy(F.xxhash64(value_col, text_col))
         .limit(max_findings)
+        .coalesce(1)  # merged on an executor; only the chosen rows reach the driver
         .collect()
     )
     found = [(f, path, label) for text, value, path, label in rows for f in candidates(text) if f.value == value]
