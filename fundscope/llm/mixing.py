@@ -169,9 +169,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     The document at which a source's share ends gives only its first words.
     """
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    taken = mix(docs, **options).where("taken > 0").select(F.col(id_col).alias("mixed_id"), "size", "taken")
+    taken = mix(docs, **options).where("taken > 0").select(
+        F.col(id_col).alias("mixed_id"),
+        F.floor(F.col("taken") / F.col("size")).cast("int").alias("mixed_turns"),
+        (F.col("taken") % F.col("size")).cast("int").alias("mixed_words"),
+    )
     rows = docs.join(taken, docs[id_col] == taken["mixed_id"])
-    whole = rows.where("taken >= size").withColumn("turn", F.explode(F.sequence(F.lit(1), F.floor(F.col("taken") / F.col("size")))))
-    cut = F.udf(first_words, "string", useArrow=True)(text_col, (F.col("taken") % F.col("size")).cast("int"))
-    partial = rows.where("taken % size > 0").withColumn(text_col, cut)
+    whole = rows.where("mixed_turns > 0").withColumn("mixed_turns", F.explode(F.sequence(F.lit(1), "mixed_turns")))
+    cut = F.udf(first_words, "string", useArrow=True)(text_col, "mixed_words")
+    partial = rows.where("mixed_words > 0").withColumn(text_col, cut)
     return whole.select(*docs.columns).unionByName(partial.select(*docs.columns))
