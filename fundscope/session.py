@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         jd = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jd.get() if jd.isDefined() else None
+    if not d and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not d:
         import tempfile
 

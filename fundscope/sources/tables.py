@@ -114,9 +114,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema, after checking the stored schema."""
     path = table_path(base_dir, name)
     declared = SCHEMAS[name]
-    stored = spark.read.parquet(path).schema  # footer only, no data scan
-    check_schema(name, stored, declared)
     df = spark.read.parquet(path)
+    df = df.toDF(*map(str.lower, df.columns))  # database exports often use upper case
+    check_schema(name, df.schema, declared)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
