@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.scores import rank_key
+from ..functions.scores import as_of_literal, days_left, rank_key
 from ..operators.cosine_topk import score_blocks
-from ..operators.joins import fan_out_join
 from ..operators.pagerank import partition_by_group
 from ..operators.tfidf import capped_vocabulary
 from ..operators.topk import top_k_per_group
@@ -81,6 +80,11 @@ def _restrict_users(df: DataFrame, user_ids) -> DataFrame:
     return df.where(F.col("user_id").isin(list(user_ids)))
 
 
+def _of_users(t: Tables, user_ids) -> Tables:
+    """The tables with only the given users' orders, so that other users' history isn't read further."""
+    return t if user_ids is None else t.replaced(purchases=_restrict_users(t.purchases, user_ids))
+
+
 # ---------------------------------------------------------------- user corpora
 
 
@@ -95,23 +99,46 @@ def history_documents(t: Tables, user_ids=None) -> DataFrame:
     return ph.groupBy("user_id", "funding_id").agg(F.count(F.lit(1)).alias("m"))
 
 
-def history_term_counts(docs: DataFrame, ftc: DataFrame) -> DataFrame:
-    """``(user_id, funding_id, m, term, tf)``: the terms of every history document.
+def term_reach(counts: DataFrame, cstats: DataFrame, shared, max_terms: int) -> DataFrame:
+    """``(funding_id, term, tf, min_rows)``: how many history rows a user needs for a term to matter.
+
+    A vocabulary never reaches below the last shared term.  A user with ``n``
+    history rows adds at most ``n`` times the term's highest count in one text
+    to its candidate total, so with fewer than ``min_rows`` rows the term stays
+    out of the user's vocabulary and profile.
+    """
+    if len(shared) < max_terms:
+        return counts.withColumn("min_rows", F.lit(0).cast("bigint"))
+    missing = F.lit(shared[-1][1]) - F.coalesce("c_total", F.lit(0))
+    reach = (
+        counts.groupBy("term")
+        .agg(F.max("tf").alias("max_tf"))
+        .join(cstats, "term", "left")
+        .select("term", F.ceil(missing / F.col("max_tf")).alias("min_rows"))
+    )
+    return counts.join(reach, "term")
+
+
+def history_term_counts(docs: DataFrame, row_counts: DataFrame, reach: DataFrame) -> DataFrame:
+    """``(user_id, funding_id, m, term, tf)``: the terms of every history document that can enter its user's vocabulary.
 
-    Each history row expands into all terms of its funding.  Rows are spread
-    over tasks by (user, funding), one row per pair, so neither a heavy buyer
-    nor the hot funding lands in one task.
+    The join drops the other terms itself, before anything is written or
+    shuffled again.  Nothing after it depends on its partitioning, so adaptive
+    execution is free to split the fundings and users with very many orders.
     """
-    return fan_out_join(docs, ftc, ["funding_id"], ["user_id", "funding_id"])
+    d = docs.join(row_counts, "user_id")
+    terms = reach.withColumnRenamed("funding_id", "text_id")
+    near = (F.col("funding_id") == F.col("text_id")) & (F.col("m_total") >= F.col("min_rows"))
+    return d.join(terms, near).select("user_id", "funding_id", "m", "term", "tf")
 
 
-def shared_vocabulary(t: Tables, max_terms: int = MAX_TERMS) -> list[tuple[str, int, int]]:
+def shared_vocabulary(candidate_counts: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[str, int, int]]:
     """The candidates' own top terms as ``(term, total_count, doc_count)`` in rank order.
 
     At most ``max_terms`` rows reach the driver; they travel to the tasks
     inside the functions that need them.
     """
-    rows = capped_vocabulary(candidate_term_counts(t), max_terms).orderBy("rank").collect()
+    rows = capped_vocabulary(candidate_counts, max_terms).orderBy("rank").collect()
     return [(r["term"], int(r["total_count"]), int(r["doc_count"])) for r in rows]
 
 
@@ -192,7 +219,7 @@ VOCAB_ARROW = pa.schema(
 )
 
 
-def user_vocabularies(t: Tables, docs: DataFrame, hist_tf: DataFrame, shared, n_candidates: int,
+def user_vocabularies(row_counts: DataFrame, hist_tf: DataFrame, cstats: DataFrame, shared, n_candidates: int,
                       max_terms: int = MAX_TERMS) -> DataFrame:
     """``(user_id, n_docs, depth, s_terms, s_idf)`` for every user with history documents.
 
@@ -200,8 +227,6 @@ def user_vocabularies(t: Tables, docs: DataFrame, hist_tf: DataFrame, shared, n_
     (candidate totals plus history totals).  Only the user's own top
     ``max_terms`` can be kept, so at most that many travel per user.
     """
-    ctf = candidate_term_counts(t)
-    cstats = ctf.groupBy("term").agg(F.sum("tf").alias("c_total"), F.count(F.lit(1)).alias("c_df"))
     own = (
         hist_tf.groupBy("user_id", "term")
         .agg(F.sum(F.col("m") * F.col("tf")).alias("h_total"), F.sum("m").alias("h_df"))
@@ -228,8 +253,7 @@ def user_vocabularies(t: Tables, docs: DataFrame, hist_tf: DataFrame, shared, n_
         F.collect_list("total").alias("own_totals"),
         F.collect_list("df").alias("own_dfs"),
     )
-    m_total = docs.groupBy("user_id").agg(F.sum("m").cast("bigint").alias("m_total"))
-    base = m_total.join(own_lists, "user_id", "left").select(
+    base = row_counts.join(own_lists, "user_id", "left").select(
         "user_id", "m_total", "own_terms", "own_totals", "own_dfs"
     )
     return partition_by_group(base, ["user_id"]).mapInArrow(
@@ -257,10 +281,10 @@ def text_profiles(vocab: DataFrame, hist_tf: DataFrame, n_candidates: int) -> Da
     ).select("user_id", "term", "idf", "weight")
 
 
-def tag_profiles(t: Tables, user_ids=None) -> DataFrame:
+def tag_profiles(t: Tables) -> DataFrame:
     """``(user_id, q_tags, q_vals, q_norm2)``: purchased quantity per tag name of active fundings."""
     vocab = tag_vocabulary(t).select("tag_name")
-    q = _restrict_users(user_tag_weights(t), user_ids).join(vocab, "tag_name", "left_semi")
+    q = user_tag_weights(t).join(vocab, "tag_name", "left_semi")
     return q.groupBy("user_id").agg(
         F.collect_list("tag_name").alias("q_tags"),
         F.collect_list(F.col("qty").cast("double")).alias("q_vals"),
@@ -268,10 +292,10 @@ def tag_profiles(t: Tables, user_ids=None) -> DataFrame:
     )
 
 
-def candidate_features(t: Tables) -> DataFrame:
+def candidate_features(t: Tables, candidate_counts: DataFrame) -> DataFrame:
     """``(funding_id, terms, tfs, tags, tag_ns, c_norm2)`` of every recommendable funding."""
     ids = candidate_ids(t)
-    terms = candidate_term_counts(t).groupBy("funding_id").agg(
+    terms = candidate_counts.groupBy("funding_id").agg(
         F.collect_list("term").alias("terms"), F.collect_list(F.col("tf").cast("double")).alias("tfs")
     )
     tags = (
@@ -296,17 +320,20 @@ def candidate_features(t: Tables) -> DataFrame:
 
 def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
     """User profiles, candidate features and the shared vocabulary of one hybrid run."""
-    shared = shared_vocabulary(t, max_terms)
-    n_candidates = candidate_ids(t).count()
-    docs = history_documents(t, user_ids)
-    # The history rows per (user, funding, term) feed both the vocabularies and
-    # the profile weights; they are written once to the shared checkpoint
-    # folder instead of being joined twice.
+    t = _of_users(t, user_ids)
     shared_dir(t.spark)
-    hist_tf = history_term_counts(docs, funding_term_counts(t)).checkpoint(eager=True)
-    # One row per user; both the profile weights and the final profile rows
-    # read it, so it is written once rather than computed twice.
-    vocab = user_vocabularies(t, docs, hist_tf, shared, n_candidates, max_terms).checkpoint(eager=True)
+    # Every text is tokenised once; the counts feed all steps below.
+    counts = funding_term_counts(t).checkpoint()
+    candidate_counts = candidate_term_counts(t, counts).checkpoint()
+    cstats = candidate_counts.groupBy("term").agg(F.sum("tf").alias("c_total"), F.count(F.lit(1)).alias("c_df"))
+    shared = shared_vocabulary(candidate_counts, max_terms)
+    n_candidates = candidate_ids(t).count()
+    docs = history_documents(t, user_ids).checkpoint()
+    row_counts = docs.groupBy("user_id").agg(F.sum("m").cast("bigint").alias("m_total"))
+    # Both the vocabularies and the profile weights read the history terms, and
+    # both later steps read the vocabularies, so each is written once.
+    hist_tf = history_term_counts(docs, row_counts, term_reach(counts, cstats, shared, max_terms)).checkpoint()
+    vocab = user_vocabularies(row_counts, hist_tf, cstats, shared, n_candidates, max_terms).checkpoint()
     # Users whose vocabulary is empty get no hybrid rows.
     vocab = vocab.where((F.col("depth") > 0) | (F.size("s_terms") > 0))
     prof = text_profiles(vocab, hist_tf, n_candidates)
@@ -317,7 +344,7 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
     )
     users = (
         vocab.join(text_lists, "user_id", "left")
-        .join(tag_profiles(t, user_ids), "user_id", "left")
+        .join(tag_profiles(t), "user_id", "left")
         .select(
             "user_id",
             "n_docs",
@@ -332,7 +359,7 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
             F.coalesce("q_norm2", F.lit(0.0)).alias("q_norm2"),
         )
     )
-    return users, candidate_features(t), shared, n_candidates, prof
+    return users, candidate_features(t, candidate_counts), shared, n_candidates, prof
 
 
 def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -417,29 +444,97 @@ RECORD_COLUMNS = [
 ]
 
 
+def cold_users(t: Tables, user_ids=None) -> DataFrame:
+    """Known users without purchase history."""
+    routing = _restrict_users(user_routing(_of_users(t, user_ids)), user_ids)
+    return routing.where(F.col("route") == "cold").select("user_id")
+
+
+def _for_each(users: DataFrame, top: DataFrame, k: int) -> DataFrame:
+    """Give every user the rows of one ranked list; it has at most ``k`` rows, so it is broadcast."""
+    ranks = users.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
+    return ranks.join(F.broadcast(top), "rank")
+
+
 def ranked_recommendations(t: Tables, as_of=None, user_ids=None, k: int = TOP_K) -> DataFrame:
     """``(user_id, rank, funding_id, score)``: hybrid rows for warm users, the cold list for cold ones."""
-    routing = _restrict_users(user_routing(t), user_ids)
-    warm_ids = routing.where(F.col("route") == "warm").select("user_id")
-    warm = hybrid_top10(t, warm_ids, k)
     cold_list = cold_start_top10(t, as_of, k).select("rank", "funding_id", "score")
-    cold_users = routing.where(F.col("route") == "cold").select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank")
-    )
-    # The cold list has at most k rows, so it is broadcast to the cold users.
-    cold = cold_users.join(F.broadcast(cold_list), "rank", "inner").select("user_id", "rank", "funding_id", "score")
-    return warm.unionByName(cold)
+    cold = _for_each(cold_users(t, user_ids), cold_list, k)
+    return hybrid_top10(t, user_ids, k).unionByName(cold)
+
+
+def _with_records(t: Tables, ranked: DataFrame) -> DataFrame:
+    records = candidate_records(t)
+    return ranked.join(records, ranked["funding_id"] == records["fundingId"]).drop("funding_id")
+
+
+def _record_rows(df: DataFrame) -> DataFrame:
+    return df.withColumnRenamed("user_id", "userId").select(RECORD_COLUMNS)
+
+
+def cold_recommendations(t: Tables, users: DataFrame, as_of=None, k: int = TOP_K) -> DataFrame:
+    """Full records of the cold-start list for each of ``users``; the records are looked up once, not per user."""
+    top = _with_records(t, cold_start_top10(t, as_of, k).select("rank", "funding_id", "score"))
+    return _record_rows(_for_each(users, top, k))
 
 
 def recommendations(t: Tables, as_of=None, user_ids=None, k: int = TOP_K) -> DataFrame:
     """Up to ``k`` full recommendation records per user."""
-    ranked = ranked_recommendations(t, as_of, user_ids, k)
-    records = candidate_records(t)
-    j = ranked.join(records, ranked["funding_id"] == records["fundingId"], "inner")
-    return j.select(
-        F.col("user_id").alias("userId"),
-        F.col("rank").cast("int").alias("rank"),
-        *[c for c in RECORD_COLUMNS if c not in ("userId", "rank")],
+    warm = _record_rows(_with_records(t, hybrid_top10(t, user_ids, k)))
+    return warm.unionByName(cold_recommendations(t, cold_users(t, user_ids), as_of, k))
+
+
+def users_to_refresh(t: Tables, previous_as_of, as_of) -> DataFrame:
+    """Users whose recommendations can differ between two moments over the same tables.
+
+    Only the cold-start list depends on the time, through the days left of its
+    candidates.  If any of these differs, all cold users are due, else nobody.
+    """
+    before, now = (days_left("end_date", as_of_literal(m)) for m in (previous_as_of, as_of))
+    moved = active_candidates(t).where(~before.eqNullSafe(now)).select(F.lit(1).alias("moved")).limit(1)
+    return cold_users(t).withColumn("moved", F.lit(1)).join(F.broadcast(moved), "moved", "left_semi").drop("moved")
+
+
+def recommendation_backtest(t: Tables, cutoff, k: int = TOP_K) -> DataFrame:
+    """How well lists made from the data before ``cutoff`` foretell what users order from then on.
+
+    One row per known user who later ordered a recommendable funding: the
+    route, the length of the list, the fundings ordered, how many of them the
+    list had, and the best rank among those (NULL without any).
+    """
+    moment = as_of_literal(cutoff)
+    past = t.replaced(
+        purchases=t.purchases.where(F.col("ordered_at") < moment),
+        reviews=t.reviews.where(F.col("created_at") < moment),
+    )
+    later = (
+        t.purchases.where(F.col("ordered_at") >= moment)
+        .select("user_id", "funding_id")
+        .distinct()
+        .join(candidate_ids(t), "funding_id", "left_semi")
+        .join(t.users, "user_id", "left_semi")
+    )
+    shared_dir(t.spark)
+    later = later.checkpoint()
+    buyers = later.select("user_id").distinct()
+    ranked = ranked_recommendations(past, cutoff, buyers, k).select("user_id", "funding_id", "rank").checkpoint()
+    hits = (
+        later.join(ranked, ["user_id", "funding_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("bought"),
+            F.count("rank").alias("hits"),
+            F.min("rank").cast("int").alias("best_rank"),
+        )
+    )
+    lengths = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("recommended"))
+    return (
+        hits.join(user_routing(past), "user_id")
+        .join(lengths, "user_id", "left")
+        .select(
+            "user_id", "route", F.coalesce("recommended", F.lit(0).cast("bigint")).alias("recommended"),
+            "bought", "hits", "best_rank",
+        )
     )
 
 

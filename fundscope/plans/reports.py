@@ -133,7 +133,7 @@ def top_fundings_by_quantity(t: Tables, k: int = 10) -> DataFrame:
 
 
 def tag_popularity(t: Tables) -> DataFrame:
-    """Per exact tag name: fundings carrying it, distinct buyers and units of their orders."""
+    """Per exact tag name, unused ones too: fundings carrying it, distinct buyers and units of their orders."""
     fundings = t.fundings.select("funding_id").distinct()
     name_links = (
         tag_links(t)
@@ -153,14 +153,29 @@ def tag_popularity(t: Tables) -> DataFrame:
         .groupBy("tag_name")
         .agg(F.countDistinct("user_id").alias("buyers"), F.sum("units").cast("bigint").alias("units"))
     )
-    return carried.join(sales, "tag_name", "left").select(
+    names = t.tags.where(F.col("tag_name").isNotNull()).select("tag_name").distinct()
+    return names.join(carried, "tag_name", "left").join(sales, "tag_name", "left").select(
         "tag_name",
-        "fundings",
+        F.coalesce("fundings", _zero()).alias("fundings"),
         F.coalesce("buyers", _zero()).alias("buyers"),
         F.coalesce("units", _zero()).alias("units"),
     )
 
 
+def store_tag_profile(t: Tables) -> DataFrame:
+    """Per store and tag name of its fundings: units sold of the fundings that carry the name."""
+    own = t.fundings.select("funding_id", "store_id").dropDuplicates(["funding_id"]).join(t.stores, "store_id", "left_semi")
+    names = tag_links(t).where(F.col("tag_name").isNotNull()).select("funding_id", "tag_name").distinct()
+    sales = (
+        dedup_purchases(t.purchases.select("order_id", "funding_id", "qty"))
+        .groupBy("funding_id")
+        .agg(_units().alias("units"))
+    )
+    return own.join(names, "funding_id").join(sales, "funding_id", "left").groupBy("store_id", "tag_name").agg(
+        _units("units").alias("units")
+    )
+
+
 def tag_cooccurrence(t: Tables) -> DataFrame:
     """Pairs of different tag names carried by common fundings, with how many fundings carry both.
 

@@ -10,6 +10,8 @@ sales AS (
   SELECT l.tag_name, count(DISTINCT p.user_id) AS buyers, sum(coalesce(p.qty, 0)) AS units
   FROM p JOIN l ON p.funding_id = l.funding_id GROUP BY l.tag_name
 )
-SELECT c.tag_name, c.fundings::BIGINT AS fundings, coalesce(s.buyers, 0)::BIGINT AS buyers,
+SELECT n.tag_name, coalesce(c.fundings, 0)::BIGINT AS fundings, coalesce(s.buyers, 0)::BIGINT AS buyers,
        coalesce(s.units, 0)::BIGINT AS units
-FROM carried c LEFT JOIN sales s ON c.tag_name = s.tag_name
+FROM (SELECT DISTINCT tag_name FROM tags WHERE tag_name IS NOT NULL) n
+LEFT JOIN carried c ON n.tag_name = c.tag_name
+LEFT JOIN sales s ON n.tag_name = s.tag_name

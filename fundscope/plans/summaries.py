@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scores import sentiment
+from ..functions.scores import as_of_literal, sentiment
 from ..functions.text import sentences as sentence_array
 from ..functions.text import terms as term_array
 from ..operators.pagerank import TOP_SENTENCES, rank_sentences, similarity_pairs
@@ -156,6 +156,30 @@ def review_summaries(t: Tables, product_ids=None, k: int = TOP_SENTENCES) -> Dat
     )
 
 
+def review_summary_diff(t: Tables, previous_run, this_run) -> DataFrame:
+    """Products whose summary sentences differ between two moments, with both versions.
+
+    A run sees the reviews written up to its moment, and those without a time.
+    Only products reviewed between the moments can differ, so only they are
+    summarised.  A product without reviews in a run has NULL lists there.
+    """
+    written = F.col("created_at")
+    moments = [as_of_literal(previous_run), as_of_literal(this_run)]
+    between = (written > F.least(*moments)) & (written <= F.greatest(*moments))
+    touched = t.reviews.where(between).select("product_id").distinct()
+    runs = [
+        review_summaries(t.replaced(reviews=t.reviews.where(written.isNull() | (written <= moment))), touched)
+        for moment in moments
+    ]
+    both = runs[0].select(
+        "product_id", F.col("positive").alias("previous_positive"), F.col("negative").alias("previous_negative")
+    ).join(runs[1], "product_id", "full")
+    same = [F.sort_array(f"previous_{side}").eqNullSafe(F.sort_array(side)) for side in ("positive", "negative")]
+    return both.where(~(same[0] & same[1])).select(
+        "product_id", "previous_positive", "positive", "previous_negative", "negative"
+    )
+
+
 def document_textrank(t: Tables, k: int = TOP_SENTENCES) -> DataFrame:
     """The ``k`` most central sentences of every document."""
     docs = t.documents.where(F.col("text").isNotNull()).select("doc_id", "text")

@@ -31,8 +31,10 @@ def funding_term_counts(t: Tables) -> DataFrame:
     return term_counts(funding_texts(t), ["funding_id"], "text")
 
 
-def candidate_term_counts(t: Tables) -> DataFrame:
-    """``(funding_id, term, tf)`` of the recommendable fundings; only their texts are tokenised."""
+def candidate_term_counts(t: Tables, counts: DataFrame | None = None) -> DataFrame:
+    """``(funding_id, term, tf)`` of the recommendable fundings, taken from ``counts`` of all fundings when given."""
+    if counts is not None:
+        return counts.join(candidate_ids(t), "funding_id", "left_semi")
     texts = funding_texts(t).join(candidate_ids(t), "funding_id", "left_semi")
     return term_counts(texts, ["funding_id"], "text")
 

@@ -127,6 +127,29 @@ def recommendation_coverage(spark: SparkSession, base_dir: str, as_of=None) -> D
     return recommend.recommendation_coverage(_tables(spark, base_dir), as_of)
 
 
+def recommendation_backtest(spark: SparkSession, base_dir: str, cutoff="2025-07-01 12:00:00") -> DataFrame:
+    return recommend.recommendation_backtest(_tables(spark, base_dir), cutoff)
+
+
+def recommendation_refresh_as_of(
+    spark: SparkSession,
+    base_dir: str,
+    previous_as_of="2025-06-30 12:00:00",
+    as_of="2025-07-01 12:00:00",
+    path: str | None = None,
+) -> DataFrame:
+    """Refresh the recommendations table at ``path`` to ``as_of``; returns the refreshed users' rows.
+
+    Without ``path``, the table of ``previous_as_of`` is first written to a fresh shared folder.
+    """
+    t = _tables(spark, base_dir)
+    if path is None:
+        path = scratch_path(spark, "recommendations")
+        sinks.write_recommendations(t, path, previous_as_of)
+    due = sinks.refresh_recommendations(t, path, previous_as_of, as_of)
+    return sinks.read_recommendations(spark, path).join(due.toDF("userId"), "userId", "left_semi")
+
+
 def similar_fundings(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.similar_fundings(_tables(spark, base_dir))
 
@@ -166,6 +189,10 @@ def tag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.tag_popularity(_tables(spark, base_dir))
 
 
+def store_tag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_tag_profile(_tables(spark, base_dir))
+
+
 def tag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.tag_cooccurrence(_tables(spark, base_dir))
 
@@ -252,6 +279,12 @@ def review_summaries(spark: SparkSession, base_dir: str, product_ids=None) -> Da
     return summaries.review_summaries(_tables(spark, base_dir), product_ids)
 
 
+def review_summary_diff(
+    spark: SparkSession, base_dir: str, previous_run="2025-06-01 12:00:00", this_run="2025-07-01 12:00:00"
+) -> DataFrame:
+    return summaries.review_summary_diff(_tables(spark, base_dir), previous_run, this_run)
+
+
 def document_textrank(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.document_textrank(_tables(spark, base_dir))
 

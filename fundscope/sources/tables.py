@@ -138,6 +138,12 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some of them swapped, for instance for a part of their rows."""
+        t = Tables(self.spark, self.base_dir)
+        t._cache = {**self._cache, **frames}
+        return t
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         """Build a table set from DataFrames already in hand (tests, streams, JDBC)."""
