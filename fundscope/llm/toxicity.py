@@ -1,10 +1,9 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-A text's features are the distinct hashed n-grams it contains.  Each is scaled
-by its naive Bayes log-count ratio between toxic and clean training texts, and
-the vector by the square root of its length, so that long texts are judged by
-their share of toxic wording.  A logistic regression over the scaled features
-gives the score.
+A text's features are its hashed n-grams and how often each occurs, as a vector
+of length 1, so that long texts are judged by their share of toxic wording.  Each
+feature is scaled by its naive Bayes log-count ratio between toxic and clean
+training texts.  A logistic regression over the scaled features gives the score.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from pyspark.sql import functions as F
 from .common import map_batches
 from .ngrams import hashed_ngrams
 
-ORDERS = (3, 4, 5)
+ORDERS = (4, 5, 6)
 BITS = 18
-SCALE = 10.0
+SCALE = 20.0
+SMOOTHING = 0.02  # about one occurrence in a text of ordinary length
 THRESHOLD = 0.7
 
 
@@ -33,13 +33,17 @@ class ToxicityModel:
     bias: float
 
 
-def text_features(text: str | None) -> np.ndarray:
-    """The distinct features of one text; empty for texts shorter than one n-gram."""
+def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of one text and their values; none for texts shorter than one n-gram."""
     parts = list(hashed_ngrams(text, ORDERS, BITS))
     found = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
     if len(found) > 1 << BITS:
-        return np.flatnonzero(np.bincount(found, minlength=1 << BITS)).astype(np.uint32)
-    return np.unique(found)
+        counts = np.bincount(found, minlength=1 << BITS)
+        features = np.flatnonzero(counts).astype(np.uint32)
+        counts = counts[features]
+    else:
+        features, counts = np.unique(found, return_counts=True)
+    return features, counts / max(1.0, float(np.linalg.norm(counts)))
 
 
 def fit(
@@ -49,9 +53,9 @@ def fit(
     text_col: str = "text",
     label_col: str = "toxic",
     max_toxic: int = 1000,
-    max_clean: int = 2000,
-    l2: float = 1e-4,
-    steps: int = 50,
+    max_clean: int = 1000,
+    l2: float = 3e-3,
+    steps: int = 60,
 ) -> ToxicityModel:
     """Learn from at most ``max_toxic`` and ``max_clean`` labelled texts, read whole.
 
@@ -68,39 +72,51 @@ def fit(
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [text_features(t).tobytes() for t in batch.column("text").to_pylist()]
+        found = [text_features(t) for t in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(found, pa.binary())], names=["label", "features"]
+            [
+                batch.column("label"),
+                pa.array([f.tobytes() for f, _ in found], pa.binary()),
+                pa.array([v.astype(np.float16).tobytes() for _, v in found], pa.binary()),
+            ],
+            names=["label", "features", "values"],
         )
 
-    learned = map_batches(rows.select("label", "text"), features, "label int, features binary").collect()
-    y = np.array([r["label"] for r in learned], np.float32)
-    return train([np.frombuffer(r["features"], np.uint32) for r in learned], y, l2, steps)
+    learned = map_batches(rows.select("label", "text"), features, "label int, features binary, values binary").collect()
+    found = [(np.frombuffer(r["features"], np.uint32), np.frombuffer(r["values"], np.float16)) for r in learned]
+    return train(found, np.array([r["label"] for r in learned], np.float64), l2, steps)
 
 
-def train(features: list[np.ndarray], y: np.ndarray, l2: float, steps: int) -> ToxicityModel:
+def train(texts: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, l2: float, steps: int) -> ToxicityModel:
     """Fit the scaled logistic regression; both classes get equal total weight."""
     size = 1 << BITS
     if not 0 < y.sum() < len(y):
         share = float(y.mean()) if len(y) else 0.0
         return ToxicityModel(np.zeros(size, np.float32), 40.0 * (2 * share - 1))
-    toxic, clean = np.ones(size), np.ones(size)
-    for found, label in zip(features, y):
-        (toxic if label else clean)[found] += 1
+    # Blocks of texts keep the arrays that each step makes small.
+    blocks = []
+    toxic, clean = np.full(size, SMOOTHING), np.full(size, SMOOTHING)
+    for start in range(0, len(texts), 100):
+        part, labels = texts[start : start + 100], y[start : start + 100]
+        owner = np.repeat(np.arange(len(part), dtype=np.int32), [len(f) for f, _ in part])
+        feature = np.concatenate([f for f, _ in part])
+        value = np.concatenate([v for _, v in part]).astype(np.float32)
+        toxic += np.bincount(feature, value * (labels[owner] == 1), size)
+        clean += np.bincount(feature, value * (labels[owner] == 0), size)
+        blocks.append((slice(start, start + 100), owner, feature, value))
     ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
-    norm = np.array([SCALE / np.sqrt(max(1, len(f))) for f in features], np.float32)
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     weights, bias = np.zeros(size), 0.0
     first, second = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        scaled = (weights * ratio).astype(np.float32)
-        z = bias + norm * np.array([scaled[f].sum() for f in features])
-        error = (_logistic(z) - y) * share
         gradient = np.zeros(size + 1)
-        for found, e in zip(features, error * norm):
-            gradient[found] += e
-        gradient[:size] = gradient[:size] * ratio + l2 * weights
-        gradient[size] = error.sum()
+        scaled = SCALE * weights * ratio
+        for rows, owner, feature, value in blocks:
+            z = bias + np.bincount(owner, value * scaled[feature], len(y[rows]))
+            error = (_logistic(z) - y[rows]) * share[rows]
+            gradient[:size] += np.bincount(feature, value * error[owner], size)
+            gradient[size] += error.sum()
+        gradient[:size] = SCALE * ratio * gradient[:size] + l2 * weights
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
         move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -114,8 +130,8 @@ def _logistic(z):
 
 
 def score_text(model: ToxicityModel, text: str | None) -> float:
-    found = text_features(text)
-    return float(_logistic(model.bias + SCALE * model.weights[found].sum() / np.sqrt(max(1, len(found)))))
+    features, values = text_features(text)
+    return float(_logistic(model.bias + SCALE * (model.weights[features] * values).sum()))
 
 
 def scorer(model: ToxicityModel) -> Callable[[str], Column]:

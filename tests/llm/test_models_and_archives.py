@@ -20,8 +20,10 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     got = queries.toxicity_scores(spark, base).where("held_out").join(truth.select("doc_id", "toxic", "lang"), "doc_id").collect()
     clean = [r["predicted"] for r in got if r["toxic"] == 0]
     english = [r["predicted"] for r in got if r["toxic"] == 1 and r["lang"] == "en"]
+    others = [r["predicted"] for r in got if r["toxic"] == 1 and r["lang"] != "en"]
     assert sum(clean) <= 0.01 * len(clean)
     assert sum(english) >= 0.9 * len(english)
+    assert sum(others) >= 0.8 * len(others)
 
 
 def test_language_on_held_out_documents(spark, sf001):
