@@ -91,3 +91,18 @@ def test_top_scores_equal_a_full_comparison(spark):
         want |= {(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(best)}
     assert {tuple(r) for r in got.collect()} == want
     assert top_scores(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_packing_brings_related_documents_together(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    # Made-up texts on eight topics with words of their own, stored in turn.
+    rng = np.random.default_rng(3)
+    words = [["".join(rng.choice(list("abcdefghiklmnoprstuw"), 6)) for _ in range(40)] for _ in range(8)]
+    rows = [(i, " ".join(rng.choice(words[i % 8], 60))) for i in range(1600)]
+    table = prepare(spark).createDataFrame(rows, "doc_id long, text string").repartition(16)
+    topics = defaultdict(list)
+    for r in pack(table, default_tokenizer(), shard=200).collect():
+        topics[r["sequence_id"]].append(r["doc_id"] % 8)
+    pairs = [a == b for own in topics.values() for a, b in zip(own, own[1:])]
+    assert sum(pairs) >= 0.9 * len(pairs)
