@@ -4,7 +4,8 @@ Documents longer than a window fill windows of their own.  What is left of
 them, and every shorter document, goes to a shard with an inverted index over
 token ids.  Each seed asks the index for the unused neighbours with the highest
 BM25 scores, which fill its window in turn; one that does not fit is cut, and
-its rest stays in the shard.
+its rest stays in the shard.  A document is looked up by its whole text, also
+where only its end is left to be placed.
 
 Scores use the document frequencies and the mean length of the whole table, and
 documents are dealt to the shards by what they have in common, wherever they
@@ -293,7 +294,7 @@ def pack(
                     sequence += 1
                 if full < total:
                     rest.append((doc, full, total, ids[full:].copy()))
-                    terms.append(terms_of(ids[full:]))
+                    terms.append(terms_of(ids))
             if rows:
                 yield drain()
         if rest:

@@ -106,3 +106,20 @@ def test_packing_brings_related_documents_together(spark):
         topics[r["sequence_id"]].append(r["doc_id"] % 8)
     pairs = [a == b for own in topics.values() for a, b in zip(own, own[1:])]
     assert sum(pairs) >= 0.9 * len(pairs)
+
+
+def test_long_documents_are_matched_by_their_whole_text(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    # Made-up texts: the long one is about the first topic, but ends in one word of the second.
+    rng = np.random.default_rng(4)
+    words = [["".join(rng.choice(list("abcdefghiklmnoprstuw"), 6)) for _ in range(20)] for _ in range(5)]
+    plain = Tokenizer.from_file(default_tokenizer())
+    text = " ".join(words[0])
+    while len(plain.encode(text).ids) < 1024:
+        text += " " + " ".join(words[0])
+    rows = [(0, text + f" {words[1][0]}" * 90)] + [(i, " ".join(words[i % 5])) for i in range(5, 55)]
+    got = pack(prepare(spark).createDataFrame(rows, "doc_id long, text string"), default_tokenizer()).collect()
+    end = next(r for r in got if r["doc_id"] == 0 and r["start"] == 1024)
+    after = [r for r in got if r["sequence_id"] == end["sequence_id"] and r["offset"] == end["offset"] + end["length"]]
+    assert [r["doc_id"] % 5 for r in after] == [0]
