@@ -1,10 +1,11 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 The words of each source, in shuffled document order, form one stream that is
-cut into blocks of equal length.  The mix is a sequence of slots.  Slot ``i``
-gets the ``i``-th point of the golden-ratio sequence, and the source whose
-share of the unit interval holds that point supplies its next block.  Every
-stretch of the mix therefore keeps the wanted proportions closely.
+cut into blocks of equal length.  The mix is a sequence of slots, each of which
+takes a block.  A source has as many slots as its target needs, the last one
+shorter, so that even a source smaller than a block gets its share.  They are
+spread evenly over the mix, each source shifted by its point of the
+golden-ratio sequence, so that every stretch keeps the wanted proportions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from .common import WORD
 # Golden-ratio steps in whole numbers: CELLS is prime, and STEP / CELLS is nearest to 0.6180339887.
 CELLS = 2_147_483_647
 STEP = 1_327_217_884
+STRETCH = 65_536  # slots that one row lists
 
 
 def source_targets(
@@ -72,36 +74,32 @@ def numbered(rows: DataFrame, group: str, slice_col: str, order: list[str], amou
 
 
 def schedule(targets: DataFrame, block: int) -> DataFrame:
-    """The mix as ``(slot, source_no, turn, block_no)``: slot by slot, the block of words to take.
+    """The mix as ``(source_no, turn, block_no, words, place)``: in order of ``place``, the blocks of words to take.
 
-    ``turn`` counts a source's slots from 0; once its blocks run out, they start again.
+    ``turn`` counts a source's slots from 0; once its blocks run out, they start
+    again.  A slot takes the first ``words`` of its block: all of them, but in the
+    last slot only what the target still lacks.
     """
-    spark = targets.sparkSession
-    everything = Window.partitionBy(F.lit(0))
-    upto = F.sum("target").over(everything.orderBy("source_no"))
-    shares = targets.where("target > 0").select(
-        "source_no",
-        F.ceil(F.col("source_size") / block).alias("blocks"),
-        F.count("*").over(everything).alias("sources"),
-        F.sum("target").over(everything).alias("total"),
-        F.floor((upto - F.col("target")) / F.sum("target").over(everything) * CELLS).alias("low"),
-        F.floor(upto / F.sum("target").over(everything) * CELLS).alias("high"),
+    size, wanted = F.col("source_size"), F.round("target").cast("long")
+    left = wanted % size
+    slots = F.floor(wanted / size) * F.ceil(size / block) + F.ceil(left / block)
+    sources = targets.where("source_size > 0 and round(target) > 0").select(
+        "source_no", "source_size", F.ceil(size / block).alias("blocks"), slots.alias("slots"), left.alias("left")
     )
-    first = targets.agg(F.sum("target"), F.count("*")).first()
-    slots, cells = round((first[0] or 0) / block), 16 * max(1, first[1])
-    width = CELLS // cells + 1
-    # Points and shares meet by cell of the unit interval: a large source covers many cells.
-    shares = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") / width), F.floor(F.col("high") / width))))
-    point = (F.col("slot") % CELLS) * STEP % CELLS
-    points = spark.range(slots).select(F.col("id").alias("slot"), point.alias("point"))
-    placed = (
-        points.withColumn("cell", F.floor(F.col("point") / width))
-        .join(shares, "cell")
-        .where("point >= low and point < high")
-        .select("slot", "source_no", "blocks", F.floor(F.col("slot") / 65536).alias("stretch"))
+    # In two steps, so that no task lists all slots of a large source.
+    stretches = sources.withColumn("stretch", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / STRETCH))))
+    last = F.least(F.col("slots"), (F.col("stretch") + 1) * STRETCH) - 1
+    turns = stretches.repartition("source_no", "stretch").withColumn("turn", F.explode(F.sequence(F.col("stretch") * STRETCH, last)))
+    block_no = F.col("turn") % F.col("blocks")
+    stop = F.when((F.col("turn") == F.col("slots") - 1) & (F.col("left") > 0), F.col("left")).otherwise(size)
+    shift = F.col("source_no") * STEP % CELLS / CELLS
+    return turns.select(
+        "source_no",
+        "turn",
+        block_no.alias("block_no"),
+        F.least(F.lit(block), stop - block_no * block).alias("words"),
+        ((F.col("turn") + shift) / F.col("slots")).alias("place"),
     )
-    turns = numbered(placed, "source_no", "stretch", ["slot"], F.lit(1).cast("long")).withColumnRenamed("start", "turn")
-    return turns.select("slot", "source_no", "turn", (F.col("turn") % F.col("blocks")).alias("block_no"), "blocks")
 
 
 def mix(
@@ -134,8 +132,7 @@ def mix(
     placed = numbered(rows, "source_no", "slice", ["h", "id"], F.col("size"))
     times = (
         schedule(targets, block)
-        .where(F.col("turn") < max_repeats * F.col("blocks"))
-        .groupBy("source_no", "block_no")
+        .groupBy("source_no", "block_no", "words")
         .agg(F.count("*").alias("times"))
     )
     end = F.col("start") + F.col("size")
@@ -146,7 +143,8 @@ def mix(
         end.alias("end"),
         F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block_no"),
     )
-    overlap = F.least("end", (F.col("block_no") + 1) * block) - F.greatest("start", F.col("block_no") * block)
+    first = F.col("block_no") * block
+    overlap = F.greatest(F.lit(0), F.least("end", first + F.col("words")) - F.greatest("start", first))
     taken = (
         pieces.join(times, ["source_no", "block_no"]).groupBy("id").agg(F.sum(overlap * F.col("times")).alias("taken"))
     )

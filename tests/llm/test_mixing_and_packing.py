@@ -123,3 +123,13 @@ def test_long_documents_are_matched_by_their_whole_text(spark):
     end = next(r for r in got if r["doc_id"] == 0 and r["start"] == 1024)
     after = [r for r in got if r["sequence_id"] == end["sequence_id"] and r["offset"] == end["offset"] + end["length"]]
     assert [r["doc_id"] % 5 for r in after] == [0]
+
+
+def test_small_sources_reach_their_targets(spark):
+    # Made-up texts: one large source and many that are smaller than a block.
+    rows = [(i, "w " * 500, "large") for i in range(40)] + [(100 + i, "w " * (5 + i), f"s{i:02}") for i in range(58)]
+    got = mix(prepare(spark).createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    small = [r for r in got if r["doc_id"] >= 100]
+    assert len(small) == 58 and all(abs(r["taken"] - r["target"]) <= 0.5 for r in small)
+    large = [r for r in got if r["doc_id"] < 100]
+    assert abs(sum(r["taken"] for r in large) - large[0]["target"]) <= 0.5
