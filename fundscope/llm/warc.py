@@ -24,6 +24,7 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # An empty gzip member.  It stands between the records, as the file writer wants a separator.
 SEPARATOR = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\x03\x03\x00" + bytes(8)
 STEP = 8192
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 RECORDS = (
@@ -106,8 +107,7 @@ def write_archives(
 
 def parse_record(data: bytes, start: int) -> tuple[dict, int] | None:
     """The record at ``start`` and the position after it, or None if any check fails."""
-    head_end = data.find(b"\r\n\r\n", start, start + 65536)
-    if head_end < 0 or not START.match(data, start):
+    if not START.match(data, start) or (head_end := data.find(b"\r\n\r\n", start)) < 0:
         return None
     fields = {}
     for line in data[start:head_end].split(b"\r\n")[1:]:
@@ -157,19 +157,26 @@ def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """The valid records of one archive in order, and a ``{"position", "length"}`` for every gap between them."""
+    """The valid records of one archive in order, and a ``{"position", "length"}`` for every gap between them.
+
+    A gzip member that holds both valid and damaged records gives the valid ones and counts as a gap as well.
+    """
     at, bad = 0, None
     while at < len(data):
-        found, end = [], None
+        found, end, partly = [], None, False
         if data.startswith(b"\x1f\x8b\x08", at):
             if member := _member(data, at):
                 inner, end, inside = member[0], member[1], 0
                 while inside < len(inner):
-                    if not (one := parse_record(inner, inside)):
-                        found, end = [], None
-                        break
-                    found.append(one[0])
-                    inside = one[1]
+                    if one := parse_record(inner, inside):
+                        found.append(one[0])
+                        inside = one[1]
+                    else:
+                        partly = True
+                        later = VERSION.search(inner, inside + 1)
+                        inside = later.start() if later else len(inner)
+                if partly and not found:
+                    end = None
         elif one := parse_record(data, at):
             found, end = [one[0]], one[1]
         if end is None:
@@ -182,6 +189,8 @@ def salvage(data: bytes) -> Iterator[dict]:
             bad = None
         for one in found:
             yield {"position": at, **one}
+        if partly:
+            yield {"position": at, "length": end - at}
         at = end
     if bad is not None:
         yield {"position": bad, "length": len(data) - bad}

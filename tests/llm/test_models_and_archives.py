@@ -81,3 +81,13 @@ def test_salvage_after_damage(packed):
     gaps = [(r["position"], r["length"]) for r in found if "length" in r]
     after = len(parts[0]) + len(broken) + len(parts[2])
     assert gaps == [(len(parts[0]), len(broken)), (after, 4), (after + 4 + len(parts[3]), len(parts[4]) - 20)]
+
+
+def test_long_addresses_and_members_with_several_records():
+    # Made-up records, one of them deliberately corrupted.
+    plain = [warc.record(i, "ä" * 20_000, b"page", hashlib.sha256(b"page").hexdigest(), None) for i in range(3)]
+    assert [r["record_id"] for r in warc.salvage(warc.gzip_member(plain[0]))] == ["0"]
+    member = warc.gzip_member(plain[0] + plain[1].replace(b"\r\n\r\npage", b"\r\n\r\npage"[:-1] + b"x") + plain[2])
+    found = list(warc.salvage(member))
+    assert [r["record_id"] for r in found if "record_id" in r] == ["0", "2"]
+    assert [(r["position"], r["length"]) for r in found if "length" in r] == [(0, len(member))]
