@@ -1,7 +1,7 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
-Every long run of letters and digits that holds both is a candidate.  The
-forest judges it by its length, how its characters follow each other, how much
+Every long run of letters and digits is a candidate, and so is any value that is
+assigned to a word such as "password", whatever characters it has.  The forest judges it by its length, how its characters follow each other, how much
 of it is made of known words, the path it comes from and the words around it.
 It learns from findings that people have labelled.
 """
@@ -24,6 +24,12 @@ from pyspark.sql import functions as F
 from .common import map_batches
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,}={0,2}")
+LETTERS = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z])[A-Za-z+/_-]{16,}(?![A-Za-z0-9+/_-])={0,2}")
+ASSIGNED = re.compile(
+    r"(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private|auth)[ _-]?key)\w{0,20}[\"']?\s{0,9}(?::=|=>|[:=])\s{0,9}"
+    r"""(?:"((?:\\.|[^"\\\n]){6,})"|'((?:\\.|[^'\\\n]){6,})'|["']?([^\s"']\S{5,}))""",
+    re.IGNORECASE,
+)
 WORD = re.compile(r"[^\W\d_]+")
 NEAR = 40  # characters looked at on each side
 
@@ -47,11 +53,13 @@ class Evidence:
 
 
 def candidates(text: str | None) -> Iterator[Finding]:
-    for match in CANDIDATE.finditer(text or ""):
-        start, end = match.span()
+    text = text or ""
+    spans = {m.span() for pattern in (CANDIDATE, LETTERS) for m in pattern.finditer(text)}
+    spans |= {m.span(m.lastindex) for m in ASSIGNED.finditer(text)}
+    for start, end in sorted(spans):
         before = WORD.findall(text[max(0, start - NEAR) : start].lower())
         after = WORD.search(text, end, end + NEAR)
-        yield Finding(start, match[0], tuple(before[:-3:-1]), after[0].lower() if after else "")
+        yield Finding(start, text[start:end], tuple(before[:-3:-1]), after[0].lower() if after else "")
 
 
 def _kind(c: str) -> str:

@@ -91,3 +91,13 @@ def test_long_addresses_and_members_with_several_records():
     found = list(warc.salvage(member))
     assert [r["record_id"] for r in found if "record_id" in r] == ["0", "2"]
     assert [(r["position"], r["length"]) for r in found if "length" in r] == [(0, len(member))]
+
+
+def test_secret_candidates_of_any_form():
+    # Made-up passwords and keys.
+    values = lambda text: [f.value for f in secrets.candidates(text)]
+    assert values("password=hunter2024") == ["hunter2024"]
+    assert values("password: P@ssw0rd!Spring#24 end") == ["P@ssw0rd!Spring#24"]
+    assert values('"db_password": "two words; \\"x" }') == ['two words; \\"x']
+    assert values("key QwErTyUiOpAsDfGhJkLz here") == ["QwErTyUiOpAsDfGhJkLz"]
+    assert values("the password is not given, an ordinary sentence") == []
