@@ -1,9 +1,8 @@
-"""Exact duplicates by merging sorted runs of text digests up a tree.
+"""Exact duplicates by grouping text digests in rounds.
 
-Every row's text is reduced to a digest.  Rows are spread over many runs, each
-sorted by digest and holding one entry per distinct text.  In each round, a
-few neighbouring runs are exchanged and merged into one, which again keeps one
-entry per text, until a single run is left.  A text that fills a third of the
+Every row's text is reduced to a digest, and rows are spread over many runs.
+Each round groups a few neighbouring runs into one that holds one entry per
+distinct text, until a single run is left.  A text that fills a third of the
 table has therefore shrunk to one entry per run before runs meet.  Everything
 is built from DataFrame operations.
 """
