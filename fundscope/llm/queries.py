@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from . import exact_dedup, language, mixing, near_dedup, packing, substring_dedup, topk_search, toxicity, warc
 from .common import default_tokenizer, held_out, read_table
+from .hard_negatives import hard_negatives
+from .set_join import similar_set_groups
+from .whitening import whiten
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,3 +70,22 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document goes when strings of 100 bytes that occur earlier are removed."""
     return substring_dedup.remove_repeats(read_table(spark, base_dir, "documents")).drop("kept")
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every hundredth vector and its nearest of the same label, those of other labels that score almost as high.
+
+    Every seventh label is moved on by one first, which stands for the labelling errors that mining has to cope with.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def whitened_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings along their four main components, scaled to unit variance."""
+    return whiten(read_table(spark, base_dir, "embeddings"))
+
+
+def similar_shingle_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the group of documents whose four-word shingles agree to 85%."""
+    return similar_set_groups(read_table(spark, base_dir, "documents"))

@@ -6,7 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 
-WIDTH = 5
+WIDTH = 5  # words of a shingle, at most
 _RANDOM = np.random.default_rng(20240229)
 # A random number for every byte; A-Z count as a-z, and white space ends a word.
 _BYTE = _RANDOM.integers(1, 2**63, 256).astype(np.uint64)
@@ -41,15 +41,15 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * _powers(int(_BASE_INVERSE), bits)[starts])
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """The distinct five-word shingles of a text, sorted.
+def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
+    """The distinct shingles of ``width`` words of a text, sorted.
 
     A text with fewer words is one shingle as a whole; without words the set is empty.
     """
     words = word_hashes(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
     if not len(words):
         return words
-    width = min(WIDTH, len(words))
+    width = min(width, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         total += words[k : len(words) - width + 1 + k] * _PLACE[k]

@@ -9,6 +9,7 @@ import pytest
 from fundscope.llm.common import prepare
 from fundscope.llm.exact_dedup import duplicate_groups
 from fundscope.llm.near_dedup import near_duplicate_groups
+from fundscope.llm.set_join import similar_set_groups
 from fundscope.llm.substring_dedup import remove_repeats
 from fundscope.llm.suffixes import SuffixBlock, difference_cover
 
@@ -52,22 +53,59 @@ def test_exact_groups(docs, texts, keep, best):
     assert rows(got, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == want
 
 
-def test_near_groups(docs, texts):
+def linked(texts, width, percent):
+    """Size of every text's set of shingles and the first text that it is linked to, over all pairs."""
     sets = []
     for t in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets.append({tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
+        sets.append({tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set())
     name = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
             both = len(sets[i] & sets[j])
-            if both and 100 * both >= 75 * len(sets[i] | sets[j]):
+            if both and 100 * both >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((name[i], name[j]))
                 name = [low if n == high else n for n in name]
-    want = {(i * 7, len(sets[i]), name[i] * 7, name[i] == i) for i in range(len(texts))}
+    return [len(s) for s in sets], name
+
+
+def test_near_groups(docs, texts):
+    sizes, name = linked(texts, 5, 75)
+    want = {(i * 7, sizes[i], name[i] * 7, name[i] == i) for i in range(len(texts))}
     assert rows(near_duplicate_groups(docs), "doc_id", "n_shingles", "component_id", "kept") == want
 
 
+def test_similar_sets(docs, texts):
+    sizes, name = linked(texts, 4, 85)
+    assert rows(similar_set_groups(docs), "doc_id", "n_shingles", "component_id") == {
+        (i * 7, sizes[i], name[i] * 7) for i in range(len(texts))
+    }
+
+
+def test_similar_sets_that_share_common_tokens(spark):
+    """Many different texts with one sentence in common, and a chain of near copies without a centre."""
+    rng = np.random.default_rng(8)
+    words = lambda n: ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n)]
+    sentence, chain, texts = words(30), words(100), []
+    texts += [" ".join(sentence + words(6)) for _ in range(80)]
+    for n in range(12):
+        chain = chain[4:] + words(4)
+        texts.append(" ".join(chain))
+    sizes, name = linked(texts, 4, 85)
+    assert len(set(name[80:])) == 1
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = rows(similar_set_groups(frame), "doc_id", "n_shingles", "component_id")
+    assert got == {(i, sizes[i], name[i]) for i in range(len(texts))}
+
+
+def test_similar_sets_with_a_repeated_id(spark):
+    """Two texts under one id: each row stays, and both connect the id to their near copies."""
+    one, other = " ".join("abcdefghijklmnop"), " ".join("qrstuvwxyz012345")
+    frame = spark.createDataFrame([(3, one), (3, other), (3, other), (5, one), (4, other)], "doc_id long, text string")
+    found = similar_set_groups(frame).collect()
+    assert sorted(r["doc_id"] for r in found) == [3, 3, 3, 4, 5] and {r["component_id"] for r in found} == {3}
+
+
 def test_repeated_passages(docs, texts):
     seen, want = set(), set()
     for i, t in enumerate(texts):
@@ -99,5 +137,5 @@ def test_suffix_order_with_long_ties():
 
 def test_empty_tables(docs):
     none = docs.limit(0)
-    for operator in (duplicate_groups, near_duplicate_groups, remove_repeats):
+    for operator in (duplicate_groups, near_duplicate_groups, remove_repeats, similar_set_groups):
         assert operator(none).count() == 0
