@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 SHARES = 1000
 
 
-def split_join(many: DataFrame, few: DataFrame, key: str, spread: str, how: str = "inner", shares: int = SHARES) -> DataFrame:
+def split_join(
+    many: DataFrame,
+    few: DataFrame,
+    key: str,
+    spread: str,
+    how: str = "inner",
+    shares: int = SHARES,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """``many`` joined with ``few`` on ``key``, where one key may hold most rows of ``many``.
 
     A key with more than ``1 / shares`` of the rows of ``many`` is cut into
@@ -17,9 +25,11 @@ def split_join(many: DataFrame, few: DataFrame, key: str, spread: str, how: str
     rows of one key; its rows of ``few`` are copied once per part.  Counting
     aggregates before its shuffle, and the fewer than ``shares`` frequent keys
     are small enough to broadcast at any size.  ``how`` is ``inner`` or ``left``.
+    Where ``many`` is costly to compute twice, ``counted`` is a stored table with the same keys.
     """
-    sizes = many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = many.agg(F.count(F.lit(1)).alias("n")).scalar()
+    counted = many if counted is None else counted
+    sizes = counted.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counted.agg(F.count(F.lit(1)).alias("n")).scalar()
     frequent = sizes.where(F.col("_rows") * shares > total).select(
         key, F.ceil(F.col("_rows") * shares / total).cast("int").alias("_parts")
     )
