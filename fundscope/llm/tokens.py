@@ -12,8 +12,6 @@ from tokenizers import Tokenizer
 
 # How byte-level BPE of this family cuts a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_LONG_GAP = re.compile(r"\s{3}")
-_CACHE_WORDS = 400_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -26,9 +24,7 @@ def _byte_letters() -> dict[str, int]:
 class Encoder:
     """Gives the ids that the tokenizer file defines, without added special tokens.
 
-    Words are encoded once and remembered: a single space before a word always
-    starts a new token.  Texts with longer gaps or with the name of a special
-    token are encoded as a whole.
+    Texts with the name of a special token go to the tokenizer itself.
     """
 
     def __init__(self, definition: str):
@@ -43,20 +39,6 @@ class Encoder:
             if token not in special
         }
         self.plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.opens = np.zeros(max(ranks.values()) + 1, bool)
-        self.opens[[number for token, number in ranks.items() if token.startswith(b" ")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > _CACHE_WORDS:
-            self.known.clear()
-        simple = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        ids = self._ids(" " + " ".join(simple)) if simple else np.zeros(0, np.uint32)
-        starts = np.flatnonzero(self.opens[ids]).tolist() + [len(ids)]
-        raw = ids.tobytes()
-        self.known.update(zip(simple, (raw[4 * a : 4 * b] for a, b in zip(starts, starts[1:]))))
-        for word in words.difference(simple):
-            self.known[word] = self._ids(" " + word).tobytes()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.plain.encode_ordinary(text), np.uint32)
@@ -64,15 +46,7 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         if self.special.search(text):
             return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
-        if _LONG_GAP.search(text):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        if new := set(words).difference(self.known):
-            self._learn(new)
-            if missing := set(words).difference(self.known):  # the memory was emptied meanwhile
-                self._learn(missing)
-        known = self.known
-        return np.concatenate([self._ids(first), np.frombuffer(b"".join([known[w] for w in words]), np.uint32)])
+        return self._ids(text)
 
 
 @lru_cache(maxsize=1)
