@@ -8,7 +8,7 @@ training texts.  A logistic regression over the scaled features gives the score.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,9 +82,21 @@ def fit(
             names=["label", "features", "values"],
         )
 
-    learned = map_batches(rows.select("label", "text"), features, "label int, features binary, values binary").collect()
-    found = [(np.frombuffer(r["features"], np.uint32), np.frombuffer(r["values"], np.float16)) for r in learned]
-    return train(found, np.array([r["label"] for r in learned], np.float64), l2, steps)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, labels = [], []
+        for batch in batches:
+            labels += batch.column("label").to_pylist()
+            for f, v in zip(batch.column("features").to_pylist(), batch.column("values").to_pylist()):
+                found.append((np.frombuffer(f, np.uint32), np.frombuffer(v, np.float16)))
+        model = train(found, np.array(labels, np.float64), l2, steps)
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    learned = map_batches(rows.select("label", "text"), features, "label int, features binary, values binary")
+    # The sample is bounded, so one task can learn from it; only the weights reach the driver.
+    found = learned.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    if found is None:
+        return train([], np.zeros(0), l2, steps)
+    return ToxicityModel(np.frombuffer(found["weights"], np.float32), found["bias"])
 
 
 def train(texts: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, l2: float, steps: int) -> ToxicityModel:
