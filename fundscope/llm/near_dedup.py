@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .common import map_batches
 from .components import connected_components
-from .shingles import mixed, shingle_set
+from .shingles import WIDTH, mixed, shingle_set
 
 BANDS = 32  # of two permutations each; pairs at similarity 0.75 share no band once in 190,000 cases
 _RANDOM = np.random.default_rng(75)
@@ -108,10 +108,19 @@ def links(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
         .agg(F.min("band").alias("band"))
         .select("band", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     )
-    wanted = members.join(buckets, "band").groupBy("id").agg(F.collect_list(F.struct("band", "blocks")).alias("buckets"))
+    return links_within(docs, members.join(buckets, "band"), percent)
+
+
+def links_within(docs: DataFrame, members: DataFrame, percent: int, width: int = WIDTH) -> DataFrame:
+    """``(a, b)``: pairs that connect all similar sets of each bucket.
+
+    ``members`` is ``(id, band, blocks)``: the bucket, and into how many blocks of
+    about :data:`BLOCK` sets it is cut.  Every two blocks of a bucket are one group.
+    """
+    wanted = members.groupBy("id").agg(F.collect_list(F.struct("band", "blocks")).alias("buckets"))
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shingle_set(t).tobytes() for t in batch.column("text").to_pylist()]
+        found = [shingle_set(t, width).tobytes() for t in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("buckets"), pa.array(found, pa.binary())], names=["id", "buckets", "shingles"]
         )

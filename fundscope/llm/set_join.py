@@ -9,7 +9,8 @@ many documents quote is in few prefixes; within equal rarity each order differs.
 
 Only connections matter, so large groups of near copies need no pair each.
 First all documents that share a token are compared with the smallest of them.
-Only those that are still apart are then compared with one another.
+Only those that are still apart are then compared with one another, pair by
+pair where few share a token, else in blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from ..operators.skew import split_join
 from .common import list_array, map_batches, saved
 from .components import connected_components
+from .near_dedup import BLOCK, links_within
 from .shingles import mixed, shingle_set
 
 ORDERS = 3
@@ -105,7 +107,7 @@ def similar_pairs(docs: DataFrame, described: DataFrame, pairs: DataFrame, width
     near = F.array_min(sizes) * 100 >= F.array_max(sizes) * percent
     for name in names[1:]:
         near &= F.arrays_overlap(f"of_a.{name}", f"of_b.{name}")
-    both = split_join(split_join(pairs, other, "b", "a"), one, "a", "b")
+    both = split_join(split_join(pairs, other, "b", "a"), one, "a", "b", counted=pairs)
     candidates = saved(both.where(near).select("a", "b").distinct(), "set-join-candidates")
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,7 +117,7 @@ def similar_pairs(docs: DataFrame, described: DataFrame, pairs: DataFrame, width
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     full = saved(map_batches(docs.join(wanted, "id", "left_semi"), sets, "id long, shingles binary"), "set-join-sets")
     one, other = (full.select(F.col("id").alias(s), F.col("shingles").alias(f"of_{s}")) for s in "ab")
-    both = split_join(split_join(candidates, other, "b", "a"), one, "a", "b")
+    both = split_join(split_join(candidates, other, "b", "a"), one, "a", "b", counted=candidates)
 
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
         alike = []
@@ -128,26 +130,24 @@ def similar_pairs(docs: DataFrame, described: DataFrame, pairs: DataFrame, width
     return map_batches(both.select("a", "b", "of_a", "of_b"), verify, "a long, b long")
 
 
-def pairs_apart(members: DataFrame, described: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(a, b)``: documents of different ``groups`` that share a prefix token.
+def open_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(token, id, group, size)``: the documents that share a token, where they are not all in one of ``groups``.
 
-    ``members`` is ``(token, id)``.  Where more than :data:`FEW` documents share
-    a token, a pair must also share one under the next order, so that common
-    tokens are cut into the groups of rarer combinations.
+    Of tokens with the same documents, one is kept.
     """
     rows = members.join(groups, "id", "left").select("token", "id", F.coalesce("component_id", "id").alias("group"))
-    found = []
-    for order in range(1, ORDERS + 1):
-        sizes = rows.groupBy("token").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-        rows = saved(rows.join(sizes.where("low < high").select("token", "size"), "token"), "set-join-apart")
-        few = rows if order == ORDERS else rows.where(F.col("size") <= FEW)
-        other = few.select("token", F.col("id").alias("b"), F.col("group").alias("group_b"))
-        found.append(few.withColumnRenamed("id", "a").join(other, "token").where("a < b and group <> group_b").select("a", "b"))
-        if order < ORDERS:
-            next_tokens = described.select("id", F.explode(f"prefix_{order}").alias("next"))
-            rows = rows.where(F.col("size") > FEW).join(next_tokens, "id")
-            rows = rows.select(F.xxhash64("token", "next").alias("token"), "id", "group")
-    return reduce(DataFrame.unionByName, found).distinct()
+    who = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who")
+    sizes = rows.groupBy("token").agg(F.count("*").alias("size"), who, F.min("group").alias("low"), F.max("group").alias("high"))
+    kept = sizes.where("low < high").groupBy("size", "who").agg(F.min("token").alias("token"))
+    return saved(rows.join(kept.select("token", "size"), "token"), "set-join-open")
+
+
+def also_sharing(rows: DataFrame, described: DataFrame, order: int) -> DataFrame:
+    """The ``rows`` of documents that share a prefix token of another order, too, with one of another group."""
+    tokens = described.select("id", F.explode(f"prefix_{order}").alias("next"))
+    both = rows.join(tokens, "id").select("token", "id", "group", F.xxhash64("token", "next").alias("both"))
+    shared = both.groupBy("both").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return rows.join(both.join(shared, "both").select("token", "id").distinct(), ["token", "id"], "left_semi")
 
 
 def similar_set_groups(
@@ -172,9 +172,18 @@ def similar_set_groups(
     members = saved(tokens.join(shared.drop("last"), "token"), "set-join-members")
     to_hubs = saved(members.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "set-join-hubs")
     links = saved(similar_pairs(rows, described, to_hubs, width, percent), "set-join-links")
-    apart = saved(pairs_apart(members.select("token", "id"), described, connected_components(links)), "set-join-pairs")
+    rest = open_groups(members.select("token", "id"), connected_components(links))
+    few = rest.where(F.col("size") <= FEW)
+    other = few.select("token", F.col("id").alias("b"), F.col("group").alias("group_b"))
+    apart = few.withColumnRenamed("id", "a").join(other, "token").where("a < b and group <> group_b").select("a", "b").distinct()
+    more = similar_pairs(rows, described, saved(apart, "set-join-pairs"), width, percent)
+    # Larger groups are compared in blocks, which give links instead of pairs.
+    many = rest.where(F.col("size") > FEW)
+    for order in range(1, ORDERS):
+        many = also_sharing(many, described, order)
+    many = many.select("id", F.col("token").alias("band"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     copies = described.join(equal.where("copies > 1"), "set_key").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
-    links = links.unionByName(similar_pairs(rows, described, apart, width, percent)).unionByName(copies.where("a <> b"))
+    links = reduce(DataFrame.unionByName, [links, more, links_within(rows, many, percent, width), copies.where("a <> b")])
     components = connected_components(links)
     return described.join(components, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
