@@ -115,8 +115,8 @@ def mix(
 
     A size is a number of words, 0 for NULL and empty texts, of which nothing
     is taken.  Repeats count: no row gives more than ``max_repeats`` times its
-    size.  The result is the same on every run.  Ids are unique.  Columns other than the
-    three named are not read.
+    size.  The result is the same on every run.  Rows that repeat an id count each.
+    Columns other than the three named are not read.
     """
     sized = docs.select(
         F.col(id_col).alias("id"),
@@ -146,9 +146,13 @@ def mix(
     first = F.col("block_no") * block
     overlap = F.greatest(F.lit(0), F.least("end", first + F.col("words")) - F.greatest("start", first))
     taken = (
-        pieces.join(times, ["source_no", "block_no"]).groupBy("id").agg(F.sum(overlap * F.col("times")).alias("taken"))
+        # The slots grow with the corpus, so they are never broadcast.
+        pieces.join(times.hint("merge"), ["source_no", "block_no"])
+        .groupBy("id", "start", "end")
+        .agg(F.sum(overlap * F.col("times")).alias("taken"))
+        .select("id", "start", (F.col("end") - F.col("start")).alias("size"), "taken")
     )
-    return rows.join(taken, "id", "left").select(
+    return placed.join(taken, ["id", "start", "size"], "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
@@ -171,7 +175,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         F.col(id_col).alias("mixed_id"),
         F.floor(F.col("taken") / F.col("size")).cast("int").alias("mixed_turns"),
         (F.col("taken") % F.col("size")).cast("int").alias("mixed_words"),
-    )
+    ).dropDuplicates(["mixed_id"])
     rows = docs.join(taken, docs[id_col] == taken["mixed_id"])
     whole = rows.where("mixed_turns > 0").withColumn("mixed_turns", F.explode(F.sequence(F.lit(1), "mixed_turns")))
     cut = F.udf(first_words, "string", useArrow=True)(text_col, "mixed_words")

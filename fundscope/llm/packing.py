@@ -97,11 +97,12 @@ class Shard:
         return np.bincount(self.owner[postings], self.weight[postings], self.size) + self.rows[row[row >= 0]].sum(axis=0)
 
 
-def fill_windows(index: Shard, sizes: list[int], window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences of ``(text, start, length)`` that hold every token once, all but the last ones full.
+def fill_windows(index: Shard, docs: np.ndarray, sizes: list[int], window: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences of ``(text, start, length)`` that hold every token once, nearly all of them full.
 
-    ``sizes`` says how many tokens of each text are to be placed.  What remains
-    in the end is cut at powers of two, which need no padding.
+    ``docs`` has the document of each text and ``sizes`` how many of its tokens
+    are to be placed.  Copies of one document never share a window.  Where
+    nothing else is left to fill one, it is cut at powers of two, which need no padding.
     """
     start = np.zeros(len(sizes), np.int64)
     left = np.array(sizes)
@@ -109,17 +110,19 @@ def fill_windows(index: Shard, sizes: list[int], window: int) -> Iterator[list[t
         if not left[seed]:
             continue
         sequence, room, best, scores = [], window, seed, None
+        free = np.ones(len(sizes), bool)
         while True:
             length = int(min(room, left[best]))
             sequence.append((int(best), int(start[best]), length))
             start[best] += length
             left[best] -= length
             room -= length
+            free &= docs != docs[best]
             if not room:
                 break
             if scores is None:
                 scores = index.scores(seed)
-            open_scores = np.where(left > 0, scores, -1.0)
+            open_scores = np.where(free & (left > 0), scores, -1.0)
             best = int(open_scores.argmax())
             if open_scores[best] < 0:
                 break
@@ -267,7 +270,9 @@ def pack(
 
         def close_shard() -> None:
             nonlocal sequence
-            for parts in fill_windows(Shard(terms, shared.value), [len(r[3]) for r in rest], window):
+            for parts in fill_windows(
+                Shard(terms, shared.value), np.array([r[0] for r in rest]), [len(r[3]) for r in rest], window
+            ):
                 offset = 0
                 for text, start, length in parts:
                     doc, before, total, ids = rest[text]

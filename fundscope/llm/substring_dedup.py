@@ -83,6 +83,7 @@ def marked_stretches(docs: DataFrame) -> DataFrame:
         order = np.lexsort((start, owner, content))
         again = np.zeros(len(order), bool)
         again[order[1:]] = content[order[1:]] == content[order[:-1]]
+        again[order[1:]] &= (owner[order[1:]] != owner[order[:-1]]) | (start[order[1:]] != start[order[:-1]])
         spread = mixed((owner * 1_000_003 + start).view(np.uint64)).view(np.int64)
         anchor = np.where(again, spread, anchor)
         columns = [owner, start.astype(np.int32), end.astype(np.int32), anchor, content, again]
@@ -91,8 +92,11 @@ def marked_stretches(docs: DataFrame) -> DataFrame:
     rows = map_batches(docs, cut, "id long, start int, end int, anchor long, content long, again boolean")
     together = Window.partitionBy("anchor")
     in_order = together.orderBy("content", "id", "start")
+    before = F.lag(F.struct("content", "id", "start")).over(in_order)
+    # A row stored twice is no repeat of itself.
+    other = (before["id"] != F.col("id")) | (before["start"] != F.col("start"))
     return (
-        rows.withColumn("again", F.col("again") | F.coalesce(F.lag("content").over(in_order) == F.col("content"), F.lit(False)))
+        rows.withColumn("again", F.col("again") | F.coalesce((before["content"] == F.col("content")) & other, F.lit(False)))
         .withColumn("shared", F.min("content").over(together) != F.max("content").over(together))
         .where("again or shared")
         .groupBy("id")
@@ -104,6 +108,8 @@ def repeated_starts(table: pa.Table) -> pa.Table:
     """Of the stretches in ``table``, the runs of positions at which a string starts that also starts earlier."""
     table = table.sort_by([("id", "ascending"), ("start", "ascending")])
     ids, first = table.column("id").to_numpy(), table.column("start").to_numpy()
+    if (twice := (np.diff(ids, prepend=ids[0] - 1) == 0) & (np.diff(first, prepend=-1) == 0)).any():  # a row stored twice
+        table, ids, first = table.filter(pa.array(~twice)), ids[~twice], first[~twice]
     parts = table.column("stretch").to_pylist()
     sizes = np.array([len(p) for p in parts])
     base = np.cumsum(sizes) - sizes
@@ -151,8 +157,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A byte is removed if a string of 100 bytes that covers it also starts
     earlier: in a row with a smaller id, or before in the same one.  Strings
     are judged on the input and never cross rows.  ``kept`` is what is left, as
-    bytes.  NULL and texts below 100 bytes lose nothing.  Ids are unique whole
-    numbers.  Columns other than the two named are not read.
+    bytes.  NULL and texts below 100 bytes lose nothing.  Ids are whole numbers;
+    a row stored twice counts as one document and is returned twice.  Columns
+    other than the two named are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Used twice as it is, so that the texts are shuffled once.

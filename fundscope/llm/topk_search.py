@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .vectors import matrix
+
 SHRINK = 1.3  # covering radii fall by this factor from level to level
 LEAF = 128
 
@@ -52,6 +54,11 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, scale: float
     return node.pack()
 
 
+def reach(bound: float) -> float:
+    """A bound that rounding cannot have made too low."""
+    return bound + 1e-12 * abs(bound) + 1e-6
+
+
 class Search:
     """The best ``k`` scores of every query so far, ties to the smaller id."""
 
@@ -80,12 +87,12 @@ class Search:
         if node.children:
             bounds = node.centres @ group.centre + group.radius * node.norms + node.radii * (group.norm + group.radius)
             for i in np.argsort(-bounds):
-                if bounds[i] * (1 + 1e-12) + 1e-6 < self.worst(group):
+                if reach(bounds[i]) < self.worst(group):
                     break
                 self.visit(group, node.children[i])
         elif group.children:
             bounds = group.centres @ node.centre + node.radius * group.norms + group.radii * (node.norm + node.radius)
-            open_ = [c.rows for c, b in zip(group.children, bounds) if b * (1 + 1e-12) + 1e-6 >= self.worst(c)]
+            open_ = [c.rows for c, b in zip(group.children, bounds) if reach(b) >= self.worst(c)]
             if open_:
                 self.offer(np.concatenate(open_), node.rows)
         else:
@@ -106,8 +113,8 @@ def top_scores(
 
     Components become ``floor(scale * x)`` first.  Ties go to the smaller id.
     Vectors that are NULL, empty or hold NULL or non-finite components take no
-    part.  Queries with fewer than ``k`` others get them all.  All vectors have
-    one length, and ids are unique whole numbers.  Products stay below 2**53.
+    part; shorter ones are filled up with zeros.  Queries with fewer than ``k``
+    others get them all.  Ids are unique whole numbers.  Products stay below 2**53.
     """
     sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & sound).select(
@@ -131,8 +138,7 @@ def top_scores(
 
     def search(table: pa.Table) -> pa.Table:
         ids, asks = table.column("id").to_numpy(), table.column("asks").to_numpy()
-        flat = table.column("v").combine_chunks().flatten().to_numpy()
-        points = flat.reshape(len(ids), -1)
+        points = matrix(table.column("v"))
         found = Search(points[asks], ids[asks], points[~asks], ids[~asks], k)
         if asks.any() and not asks.all():
             found.visit(cover_tree(found.queries), cover_tree(found.data))

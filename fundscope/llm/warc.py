@@ -125,7 +125,9 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int] | None:
     payload = block.partition(b"\r\n\r\n")[2] if "http" in fields.get(b"content-type", "") else block
     length = len(payload)
     if kind == "revisit":
-        payload, length = None, int(fields.get(b"warc-payload-length", 0))
+        if not fields.get(b"warc-payload-length", "").isdecimal():
+            return None
+        payload, length = None, int(fields[b"warc-payload-length"])
     elif digest and hashlib.sha256(payload).hexdigest() != digest:
         return None
     name = lambda key: fields[key].strip("<>").removeprefix("urn:page:") if key in fields else None

@@ -125,6 +125,16 @@ def test_repeated_passages(docs, texts):
     assert {(*r[:5], bytes(r[5])) for r in got} == want
 
 
+def test_a_row_stored_twice_does_not_repeat_itself(spark):
+    rng = np.random.default_rng(6)
+    own, other = ("".join(rng.choice(list("abcdefgh"), 400)) for _ in range(2))
+    table = [(1, own), (1, own), (2, other + own[100:300]), (2, other + own[100:300]), (3, other)]
+    frame = spark.createDataFrame(table, "doc_id long, text string")
+    for parts in (1, 4):
+        got = remove_repeats(frame.repartition(parts)).collect()
+        assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 0), (1, 0), (2, 200), (2, 200), (3, 400)]
+
+
 def test_suffix_order_with_long_ties():
     assert (difference_cover()[1] < 32).all()
     data = (b"abcab" * 60 + b"x" + b"abcab" * 50) * 2

@@ -133,3 +133,33 @@ def test_small_sources_reach_their_targets(spark):
     assert len(small) == 58 and all(abs(r["taken"] - r["target"]) <= 0.5 for r in small)
     large = [r for r in got if r["doc_id"] < 100]
     assert abs(sum(r["taken"] for r in large) - large[0]["target"]) <= 0.5
+
+
+def test_ties_below_zero_and_vectors_of_different_length(spark):
+    """All scores of the query are equal and negative, so only the smallest ids may come back."""
+    rows = [(0, [-1.0, 0.0])] + [(i, [1.0] if i % 2 else [1.0, 0.0]) for i in range(1, 1500)]
+    got = top_scores(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0)
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in got.collect()) == [(n, n, -(1024**2)) for n in range(1, 11)]
+
+
+def test_a_row_stored_twice_is_taken_at_most_twice_each(spark):
+    rows = [(i, f"w{i} " * 60, "a") for i in range(20)] + [(3, "w3 " * 60, "a"), (4, None, "a"), (4, None, "a")]
+    docs = prepare(spark).createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix(docs, block=16).collect()
+    assert len(got) == len(rows) and all(r["taken"] <= 2 * r["size"] for r in got)
+    assert sum(r["taken"] for r in got) == pytest.approx(got[0]["target"], abs=1)
+
+
+def test_copies_of_a_document_never_share_a_sequence(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [(i % 40, f"word{i % 40} and some more text " * (5 + i % 40)) for i in range(80)]
+    got = pack(prepare(spark).createDataFrame(rows, "doc_id long, text string"), default_tokenizer()).collect()
+    places = [(r["sequence_id"], r["doc_id"], r["start"]) for r in got]
+    assert len(set(places)) == len(places)
+    sequences = defaultdict(list)
+    for r in got:
+        sequences[r["sequence_id"]].append(r)
+    for own in sequences.values():
+        spans = sorted((r["doc_id"], r["start"], r["start"] + r["length"]) for r in own)
+        assert all(a[0] != b[0] or a[2] <= b[1] for a, b in zip(spans, spans[1:]))

@@ -83,6 +83,16 @@ def test_salvage_after_damage(packed):
     assert gaps == [(len(parts[0]), len(broken)), (after, 4), (after + 4 + len(parts[3]), len(parts[4]) - 20)]
 
 
+def test_damaged_revisits_are_gaps():
+    # Made-up records, one with a length that is no number.
+    plain = [warc.record(i, "http://x", b"page" * 30, hashlib.sha256(b"page" * 30).hexdigest(), None) for i in range(3)]
+    plain[1] = warc.record(1, "http://x", b"page" * 30, "0" * 64, 0).replace(b"Payload-Length: 120", b"Payload-Length: 1x0")
+    plain[2] = warc.record(2, "http://x", b"page" * 30, "0" * 64, 0)
+    found = list(warc.salvage(b"".join(plain)))
+    assert [r["record_id"] for r in found if "record_id" in r] == ["0", "2"]
+    assert [(r["position"], r["length"]) for r in found if "length" in r] == [(len(plain[0]), len(plain[1]))]
+
+
 def test_long_addresses_and_members_with_several_records():
     # Made-up records, one of them deliberately corrupted.
     plain = [warc.record(i, "ä" * 20_000, b"page", hashlib.sha256(b"page").hexdigest(), None) for i in range(3)]
