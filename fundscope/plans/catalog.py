@@ -21,6 +21,7 @@ from ..functions.scores import (
 )
 from ..functions.text import desc_prefix
 from ..operators.dedup import dedup_purchases, dedup_reviews
+from ..operators.skew import split_join
 from ..operators.topk import top_k_global, top_k_per_group
 from ..sources.tables import Tables
 
@@ -201,18 +202,16 @@ def purchase_history(t: Tables) -> DataFrame:
 
     Quantities are summed per (user, funding) before the join to tag links, so
     the join multiplies one row per pair instead of one row per order; a link
-    stored twice doubles the quantity, as joining raw rows would.
+    stored twice doubles the quantity, as joining raw rows would.  The buyers of
+    a very popular funding are dealt to several tasks.
     """
     pairs = order_quantities(t).select("user_id", "funding_id", "qty")
-    links = funding_tag_counts(t)
-    hist = pairs.join(links, "funding_id", "inner").select(
-        "user_id", "funding_id", "tag_name", (F.col("qty") * F.col("links")).alias("qty")
-    )
     texts = t.fundings.select(
         "funding_id", "funding_name", desc_prefix("funding_desc").alias("funding_desc")
     ).dropDuplicates(["funding_id"])
-    return hist.join(texts, "funding_id", "inner").select(
-        "user_id", "funding_id", "funding_name", "funding_desc", "tag_name", "qty"
+    tagged = funding_tag_counts(t).join(texts, "funding_id")
+    return split_join(pairs, tagged, "funding_id", "user_id", counted=t.purchases).select(
+        "user_id", "funding_id", "funding_name", "funding_desc", "tag_name", (F.col("qty") * F.col("links")).alias("qty")
     )
 
 
@@ -221,7 +220,7 @@ def user_tag_weights(t: Tables) -> DataFrame:
     pairs = order_quantities(t).select("user_id", "funding_id", "qty")
     links = funding_tag_counts(t).where(F.col("tag_name").isNotNull())
     return (
-        pairs.join(links, "funding_id", "inner")
+        split_join(pairs, links, "funding_id", "user_id", counted=t.purchases)
         .groupBy("user_id", "tag_name")
         .agg(F.sum(F.coalesce(F.col("qty"), F.lit(0)) * F.col("links")).cast("bigint").alias("qty"))
     )

@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 from ..functions.scores import as_of_literal, days_left, rank_key
 from ..operators.cosine_topk import score_blocks
 from ..operators.pagerank import partition_by_group
+from ..operators.skew import split_join
+from ..operators.text_profiles import profiles
 from ..operators.tfidf import capped_vocabulary
 from ..operators.topk import top_k_per_group
 from ..session import shared_dir
@@ -37,8 +39,8 @@ from .catalog import (
     active_candidates,
     candidate_ids,
     cold_start_top10,
+    funding_tag_counts,
     image_lists,
-    purchase_history,
     tag_lists,
     tag_matrix,
     tag_vocabulary,
@@ -49,6 +51,9 @@ from .text_features import MAX_TERMS, candidate_term_counts, funding_term_counts
 
 TOP_K = 10
 
+# Purchased fundings of one user beyond which the user's texts are spread over many tasks.
+LARGE_HISTORY = 10_000
+
 RECORD_FIELDS = [
     ("product_id", "productId"),
     ("store_id", "storeId"),
@@ -89,14 +94,21 @@ def _of_users(t: Tables, user_ids) -> Tables:
 
 
 def history_documents(t: Tables, user_ids=None) -> DataFrame:
-    """``(user_id, funding_id, m)``: each known user's history rows per funding.
+    """``(user_id, funding_id, m)``: the fundings that each known user ordered, copies and cancelled orders included.
 
     A purchased funding appears once per distinct tag name in the history, so
     its text counts ``m`` times in the user's corpus and profile mean.
     """
     users = _restrict_users(t.users.select("user_id").distinct(), user_ids)
-    ph = purchase_history(t).select("user_id", "funding_id").join(users, "user_id", "left_semi")
-    return ph.groupBy("user_id", "funding_id").agg(F.count(F.lit(1)).alias("m"))
+    bought = t.purchases.select("user_id", "funding_id").join(users, "user_id", "left_semi").distinct()
+    times = funding_tag_counts(t).groupBy("funding_id").agg(F.count(F.lit(1)).alias("m"))
+    return split_join(bought, times, "funding_id", "user_id", counted=t.purchases).select("user_id", "funding_id", "m")
+
+
+def history_texts(counts: DataFrame, cstats: DataFrame) -> DataFrame:
+    """``(funding_id, terms)``: every funding's terms with their counts in the text and over the candidates."""
+    fields = "term", "tf", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("c_total", "c_df"))
+    return counts.join(cstats, "term", "left").groupBy("funding_id").agg(F.collect_list(F.struct(*fields)).alias("terms"))
 
 
 def term_reach(counts: DataFrame, cstats: DataFrame, shared, max_terms: int) -> DataFrame:
@@ -318,8 +330,21 @@ def candidate_features(t: Tables, candidate_counts: DataFrame) -> DataFrame:
     )
 
 
+def large_profiles(docs: DataFrame, counts: DataFrame, cstats: DataFrame, shared, n_candidates: int, max_terms: int) -> DataFrame:
+    """The profiles of :mod:`..operators.text_profiles`, for users with too many purchases for one task."""
+    row_counts = docs.groupBy("user_id").agg(F.sum("m").cast("bigint").alias("m_total"))
+    hist_tf = history_term_counts(docs, row_counts, term_reach(counts, cstats, shared, max_terms)).checkpoint()
+    vocab = user_vocabularies(row_counts, hist_tf, cstats, shared, n_candidates, max_terms).checkpoint()
+    lists = text_profiles(vocab, hist_tf, n_candidates).groupBy("user_id").agg(
+        *(F.collect_list(c).alias(name) for c, name in (("term", "s_terms"), ("idf", "s_idf"), ("weight", "weights")))
+    )
+    empty = (F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in (
+        ("s_terms", "array<string>"), ("s_idf", "array<double>"), ("weights", "array<double>")))
+    return vocab.select("user_id", "n_docs", "depth").join(lists, "user_id", "left").select("user_id", "n_docs", "depth", *empty)
+
+
 def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
-    """User profiles, candidate features and the shared vocabulary of one hybrid run."""
+    """User profiles, candidate features, the shared vocabulary and the number of candidates of one hybrid run."""
     t = _of_users(t, user_ids)
     shared_dir(t.spark)
     # Every text is tokenised once; the counts feed all steps below.
@@ -329,42 +354,25 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
     shared = shared_vocabulary(candidate_counts, max_terms)
     n_candidates = candidate_ids(t).count()
     docs = history_documents(t, user_ids).checkpoint()
-    row_counts = docs.groupBy("user_id").agg(F.sum("m").cast("bigint").alias("m_total"))
-    # Both the vocabularies and the profile weights read the history terms, and
-    # both later steps read the vocabularies, so each is written once.
-    hist_tf = history_term_counts(docs, row_counts, term_reach(counts, cstats, shared, max_terms)).checkpoint()
-    vocab = user_vocabularies(row_counts, hist_tf, cstats, shared, n_candidates, max_terms).checkpoint()
-    # Users whose vocabulary is empty get no hybrid rows.
-    vocab = vocab.where((F.col("depth") > 0) | (F.size("s_terms") > 0))
-    prof = text_profiles(vocab, hist_tf, n_candidates)
-    text_lists = prof.groupBy("user_id").agg(
-        F.collect_list("term").alias("a_terms"),
-        F.collect_list(F.col("weight") * F.col("idf")).alias("a_vals"),
-        F.sum(F.col("weight") * F.col("weight")).alias("p_norm2"),
+    large = docs.groupBy("user_id").count().where(F.col("count") > LARGE_HISTORY).select("user_id").checkpoint()
+    found = profiles(
+        docs.join(large, "user_id", "left_anti"), history_texts(counts, cstats), shared, n_candidates, max_terms
     )
-    users = (
-        vocab.join(text_lists, "user_id", "left")
-        .join(tag_profiles(t), "user_id", "left")
-        .select(
-            "user_id",
-            "n_docs",
-            "depth",
-            "s_terms",
-            "s_idf",
-            "a_terms",
-            "a_vals",
-            F.coalesce("p_norm2", F.lit(0.0)).alias("p_norm2"),
-            "q_tags",
-            "q_vals",
-            F.coalesce("q_norm2", F.lit(0.0)).alias("q_norm2"),
+    if not large.isEmpty():
+        found = found.unionByName(
+            large_profiles(docs.join(large, "user_id", "left_semi"), counts, cstats, shared, n_candidates, max_terms)
         )
-    )
-    return users, candidate_features(t, candidate_counts), shared, n_candidates, prof
+    # Users whose vocabulary is empty get no hybrid rows.
+    found = found.where((F.col("depth") > 0) | (F.size("s_terms") > 0))
+    return found, candidate_features(t, candidate_counts), shared, n_candidates
 
 
 def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_TERMS) -> DataFrame:
     """For each known user with tagged history and a non-empty vocabulary, the ``k`` closest candidates."""
-    users, cands, shared, n_candidates, _ = hybrid_inputs(t, user_ids, max_terms)
+    found, cands, shared, n_candidates = hybrid_inputs(t, user_ids, max_terms)
+    users = found.join(tag_profiles(_of_users(t, user_ids)), "user_id", "left").withColumn(
+        "q_norm2", F.coalesce("q_norm2", F.lit(0.0))
+    )
     # The profiles (one row per user) are written once to the shared checkpoint
     # folder: the history joins behind them run a single time, and a lost
     # executor during scoring re-reads them instead of recomputing them.
@@ -386,8 +394,10 @@ def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_
 
 def user_text_profiles(t: Tables, user_ids=None, max_terms: int = MAX_TERMS) -> DataFrame:
     """``(user_id, term, weight)``: each warm user's mean TF-IDF vector fitted with the candidates."""
-    _, _, _, _, prof = hybrid_inputs(t, user_ids, max_terms)
-    return prof.select("user_id", "term", "weight")
+    found = hybrid_inputs(t, user_ids, max_terms)[0]
+    return found.select("user_id", F.explode(F.arrays_zip("s_terms", "weights")).alias("z")).select(
+        "user_id", F.col("z.s_terms").alias("term"), F.col("z.weights").alias("weight")
+    )
 
 
 # ---------------------------------------------------------------- records
