@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from ..functions.scores import as_of_literal, days_left, rank_key
 from ..operators.cosine_topk import score_blocks
 from ..operators.pagerank import partition_by_group
+from ..operators.pruned_topk import promising_groups, score_promising, tag_groups
 from ..operators.skew import split_join
 from ..operators.text_profiles import profiles
 from ..operators.tfidf import capped_vocabulary
@@ -367,8 +368,12 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
     return found, candidate_features(t, candidate_counts), shared, n_candidates
 
 
-def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_TERMS) -> DataFrame:
-    """For each known user with tagged history and a non-empty vocabulary, the ``k`` closest candidates."""
+def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_TERMS, most: int | None = None) -> DataFrame:
+    """For each known user with tagged history and a non-empty vocabulary, the ``k`` closest candidates.
+
+    Only candidates whose tags may bring them among the user's best are scored.
+    With ``most``, about that many are scored per user, and a few results may be missed.
+    """
     found, cands, shared, n_candidates = hybrid_inputs(t, user_ids, max_terms)
     users = found.join(tag_profiles(_of_users(t, user_ids)), "user_id", "left").withColumn(
         "q_norm2", F.coalesce("q_norm2", F.lit(0.0))
@@ -376,18 +381,16 @@ def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_
     # The profiles (one row per user) are written once to the shared checkpoint
     # folder: the history joins behind them run a single time, and a lost
     # executor during scoring re-reads them instead of recomputing them.
-    shared_dir(t.spark)
-    users = users.checkpoint(eager=True)
+    users = users.checkpoint()
     n_users = users.count()
-    pairs = score_blocks(
-        users,
-        cands,
-        [s[0] for s in shared],
-        [s[2] for s in shared],
-        n_users,
-        n_candidates,
-        k,
-    )
+    terms, document_counts = [s[0] for s in shared], [s[2] for s in shared]
+    groups, members = tag_groups(cands.checkpoint())
+    promising = promising_groups(users, groups, n_users, k, most).checkpoint()
+    pairs = score_promising(users, members, promising.where("groups is not null"), terms, document_counts, n_users, k)
+    # Users without quantities have no tags to tell candidates apart: they meet them all.
+    rest = users.join(promising.where("groups is null"), "user_id", "left_semi")
+    if n_rest := rest.count():
+        pairs = pairs.unionByName(score_blocks(rest, cands, terms, document_counts, n_rest, n_candidates, k))
     top = top_k_per_group(pairs, ["user_id"], [rank_key(F.col("score")).desc(), F.col("funding_id").asc()], k)
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "funding_id", "score")
 
