@@ -2,8 +2,8 @@
 
 ``base_dir`` is a folder holding one Parquet table per name
 (``users.parquet``, ``purchases.parquet``, ...).  Each function reads the
-tables it needs with their declared schemas and returns a lazy DataFrame;
-nothing is collected.  Jobs that write tables or run streams live in
+tables it needs with their declared schemas and returns a DataFrame.  Some
+jobs store intermediate tables in the shared checkpoint folder first.  Jobs that write tables or run streams live in
 :mod:`fundscope.plans.sinks` and :mod:`fundscope.streaming`.
 """
 
@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import approx, catalog, checks, classify, recommend, reports, sinks, summaries, text_features
+from .plans import (
+    approx,
+    audience,
+    catalog,
+    changes,
+    checks,
+    classify,
+    recommend,
+    reports,
+    sinks,
+    summaries,
+    text_features,
+)
 from .session import scratch_path, ship_package, tune
 from .sources.tables import Tables
 
@@ -111,6 +123,28 @@ def hybrid_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.hybrid_top10(_tables(spark, base_dir))
 
 
+def also_bought(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.also_bought(_tables(spark, base_dir))
+
+
+def order_cancellation_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Write recommendations over all orders, take the cancelled orders out, and return the refreshed rows."""
+    t, folder = _tables(spark, base_dir), scratch_path(spark, "cancellations")
+    sinks.write_recommendations(t, f"{folder}/recommendations", as_of)
+    users = changes.apply_cancellations(t, folder, as_of)
+    table = sinks.read_recommendations(spark, f"{folder}/recommendations")
+    return table.join(users, table["userId"] == users["user_id"], "left_semi").select("userId", "rank", "fundingId", "score")
+
+
+def review_edit_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write summaries over the reviews as stored, apply the edits, and return the refreshed summaries."""
+    t, folder = _tables(spark, base_dir), scratch_path(spark, "review-edits")
+    sinks.write_review_summaries(t, f"{folder}/summaries")
+    products = changes.apply_review_edits(t, folder)
+    table = sinks.read_review_summaries(spark, f"{folder}/summaries")
+    return table.join(products, "product_id", "left_semi").select("product_id", "positive", "negative")
+
+
 def user_text_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.user_text_profiles(_tables(spark, base_dir))
 

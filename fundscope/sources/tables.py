@@ -57,6 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("content", _S),
         ("created_at", _TS),
     ),
+    "order_changes": _schema(("change_id", _L), ("order_id", _L), ("changed_at", _TS), ("cancelled", T.BooleanType())),
+    "review_edits": _schema(
+        ("edit_id", _L), ("review_id", _L), ("edited_at", _TS), ("rating", _D), ("content", _S)
+    ),
     "documents": _schema(
         ("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)
     ),
