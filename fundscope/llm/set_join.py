@@ -143,11 +143,11 @@ def open_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def also_sharing(rows: DataFrame, described: DataFrame, order: int) -> DataFrame:
-    """The ``rows`` of documents that share a prefix token of another order, too, with one of another group."""
-    tokens = described.select("id", F.explode(f"prefix_{order}").alias("next"))
-    both = rows.join(tokens, "id").select("token", "id", "group", F.xxhash64("token", "next").alias("both"))
-    shared = both.groupBy("both").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return rows.join(both.join(shared, "both").select("token", "id").distinct(), ["token", "id"], "left_semi")
+    """The ``rows`` of documents that share a prefix token of another order, too, with a document of another group."""
+    asking = rows.select("id", "group").distinct()
+    tokens = described.select("id", f"prefix_{order}").join(asking, "id").select("id", "group", F.explode(f"prefix_{order}").alias("next"))
+    shared = tokens.groupBy("next").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return rows.join(tokens.join(shared, "next").select("id").distinct(), "id", "left_semi")
 
 
 def similar_set_groups(
@@ -182,6 +182,8 @@ def similar_set_groups(
     for order in range(1, ORDERS):
         many = also_sharing(many, described, order)
     many = many.select("id", F.col("token").alias("band"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    # Stored, so that Spark knows how few they are and need not shuffle all texts to find theirs.
+    many = saved(many, "set-join-large")
     copies = described.join(equal.where("copies > 1"), "set_key").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
     links = reduce(DataFrame.unionByName, [links, more, links_within(rows, many, percent, width), copies.where("a <> b")])
     components = connected_components(links)
