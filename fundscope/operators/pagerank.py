@@ -12,7 +12,7 @@ number of (sentence, term) entries, not to the square of the sentence count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +90,24 @@ def score_terms(terms: Sequence[Sequence[str]]) -> np.ndarray:
     return pagerank_scores(len(terms), r, c, w, m)
 
 
+def best_sentences(sentences: pa.Array, terms: pa.Array, k: int) -> tuple[pa.Array, pa.Array]:
+    """Places and scores of a group's ``k`` best sentences; all of them in order, with NULL scores, when at most ``k``.
+
+    Best first by score rounded to nine decimals, then sentence descending, then place.
+    """
+    n = len(sentences)
+    places = pa.array(np.arange(n, dtype=np.int32))
+    if n <= k:
+        return places, pa.nulls(n, pa.float64())
+    score = pa.array(pagerank_scores(n, *sentence_matrix(terms, n)))
+    key = pc.round(score, SCORE_DECIMALS, round_mode="half_up")
+    best = pc.sort_indices(
+        pa.table({"key": key, "sentence": sentences, "place": places}),
+        sort_keys=[("key", "descending"), ("sentence", "descending"), ("place", "ascending")],
+    ).slice(0, k)
+    return pc.take(places, best), pc.take(score, best)
+
+
 _ARROW_TYPES = {
     T.LongType: pa.int64(),
     T.IntegerType: pa.int32(),
@@ -151,30 +169,17 @@ def rank_sentences(
         pos = tbl.column("pos").combine_chunks()
         sent = tbl.column("sentence").combine_chunks()
         cols: dict[str, pa.Array] = {}
-        if k is not None and n <= k:
-            cols["rank"] = pc.add(pos, pa.scalar(1, pa.int32()))
+        if k is None:
+            r, c, w, m = sentence_matrix(tbl.column("terms"), n)
             cols["pos"] = pos
             cols["sentence"] = sent
-            cols["score"] = pa.nulls(n, pa.float64())
+            cols["score"] = pa.array(pagerank_scores(n, r, c, w, m))
         else:
-            r, c, w, m = sentence_matrix(tbl.column("terms"), n)
-            score = pa.array(pagerank_scores(n, r, c, w, m))
-            if k is None:
-                cols["pos"] = pos
-                cols["sentence"] = sent
-                cols["score"] = score
-            else:
-                order_tbl = pa.table(
-                    {"key": pc.round(score, SCORE_DECIMALS, round_mode="half_up"), "sentence": sent, "pos": pos}
-                )
-                idx = pc.sort_indices(
-                    order_tbl,
-                    sort_keys=[("key", "descending"), ("sentence", "descending"), ("pos", "ascending")],
-                ).slice(0, k)
-                cols["rank"] = pa.array(np.arange(1, len(idx) + 1, dtype=np.int32))
-                cols["pos"] = pc.take(pos, idx)
-                cols["sentence"] = pc.take(sent, idx)
-                cols["score"] = pc.take(score, idx)
+            best, score = best_sentences(sent, tbl.column("terms"), k)
+            cols["rank"] = pa.array(np.arange(1, len(best) + 1, dtype=np.int32))
+            cols["pos"] = pc.take(pos, best)
+            cols["sentence"] = pc.take(sent, best)
+            cols["score"] = score
         n_out = len(cols["pos"])
         out = {key: _repeat(tbl.column(key)[0], n_out) for key in keys}
         out.update(cols)
@@ -184,6 +189,43 @@ def rank_sentences(
     return src.groupBy(*keys).applyInArrow(fn, schema)
 
 
+def rank_texts(texts: DataFrame, key: str, k: int = TOP_SENTENCES) -> DataFrame:
+    """The ``k`` best sentences of every row as ``(key, rank, pos, sentence, score)``, without a shuffle.
+
+    ``texts`` has one row per text: its ``key``, ``sentences`` (array<string>)
+    and ``terms`` (one array per sentence).  A text's graph lies in its own
+    row, so rows are ranked where they are read.  Choice and order are those of
+    :func:`rank_sentences`; a row without sentences gives nothing.
+    """
+    schema = T.StructType(
+        [
+            texts.schema[key],
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("pos", T.IntegerType()),
+            T.StructField("sentence", T.StringType()),
+            T.StructField("score", T.DoubleType()),
+        ]
+    )
+    arrow_schema = _arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, ranks, places, kept, scores = [], [], [], [], []
+            for row, (sentences, terms) in enumerate(zip(batch.column("sentences"), batch.column("terms"))):
+                if not sentences.is_valid or len(sentences) == 0:
+                    continue
+                best, score = best_sentences(sentences.values, terms.values, k)
+                rows += [row] * len(best)
+                ranks += range(1, len(best) + 1)
+                places += best.to_pylist()
+                kept += pc.take(sentences.values, best).to_pylist()
+                scores += score.to_pylist()
+            columns = [pc.take(batch.column(key), pa.array(rows, pa.int64())), ranks, places, kept, scores]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+
+    return texts.select(key, "sentences", "terms").mapInArrow(run, schema)
+
+
 def similarity_pairs(sentences: DataFrame, keys: Sequence[str], min_sentences: int = TOP_SENTENCES) -> DataFrame:
     """Non-zero cosine similarities ``(keys..., src_pos, dst_pos, sim)`` within every group.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.scores import as_of_literal, sentiment
 from ..functions.text import sentences as sentence_array
 from ..functions.text import terms as term_array
-from ..operators.pagerank import TOP_SENTENCES, rank_sentences, similarity_pairs
+from ..operators.pagerank import TOP_SENTENCES, rank_sentences, rank_texts, similarity_pairs
 from ..sources.tables import Tables
 
 # Reviews per product that the summary reads.
@@ -180,9 +180,13 @@ def review_summary_diff(t: Tables, previous_run, this_run) -> DataFrame:
     )
 
 
-def document_textrank(t: Tables, k: int = TOP_SENTENCES) -> DataFrame:
-    """The ``k`` most central sentences of every document."""
+def document_textrank(t: Tables, k: int = TOP_SENTENCES, tasks: int | None = None) -> DataFrame:
+    """The ``k`` most central sentences of every document, ranked where the document is read.
+
+    ``tasks`` deals the plain texts to that many tasks first, for a table stored in fewer files than there are cores.
+    """
     docs = t.documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-    return textrank_of(split_sentences(docs, ["doc_id"]), ["doc_id"], k).select(
-        "doc_id", "rank", "pos", "sentence", "score"
-    )
+    if tasks:
+        docs = docs.repartition(tasks, "doc_id")
+    split = docs.select("doc_id", sentence_array("text").alias("sentences"))
+    return rank_texts(split.withColumn("terms", F.transform("sentences", term_array)), "doc_id", k)

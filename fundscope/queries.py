@@ -320,7 +320,9 @@ def review_summary_diff(
 
 
 def document_textrank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.document_textrank(_tables(spark, base_dir))
+    t = _tables(spark, base_dir)
+    cores = spark.sparkContext.defaultParallelism
+    return summaries.document_textrank(t, tasks=2 * cores if len(t.documents.inputFiles()) < cores else None)
 
 
 def review_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Corpus TextRank and tag-name conflicts against direct Python computations."""
 
 import os
-import re
 import unicodedata
 
 import numpy as np
@@ -11,12 +10,19 @@ from fundscope.plans import checks, summaries
 from fundscope.sources.tables import Tables
 
 import brute_force
-
-SPLIT = re.compile(r"(?<=[.!?])\s+|\n")
-
+from build import tables
 
 def _sentences(text):
-    return [s.strip() for s in SPLIT.split(text.strip()) if len(s.strip()) > 5]
+    """Sentences by a scan over the characters: a piece ends at a newline, or at a space that follows '.', '!' or '?'."""
+    pieces, piece, last = [], "", ""
+    for char in text.strip():
+        if char == "\n" or (char.isspace() and last and last in ".!?"):
+            pieces.append(piece)
+            piece = ""
+        else:
+            piece += char
+        last = char
+    return [p.strip() for p in [*pieces, piece] if len(p.strip()) > 5]
 
 
 def test_document_textrank_matches_python(spark, sf0001):
@@ -40,6 +46,21 @@ def test_document_textrank_matches_python(spark, sf0001):
         assert np.allclose([r.score for r in rows], [scores[i] for i in order], atol=1e-9)
 
 
+def test_documents_are_ranked_without_a_shuffle(spark, sf0001):
+    plan = summaries.document_textrank(Tables(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_odd_documents(spark):
+    texts = [None, "", "short", "One sentence here.", "A first one. A second one.\nA third one!", "?!?!?! ?!?!?!! ?!?!?!!! ?!?!?!!!!"]
+    rows = [{"doc_id": i, "text": text} for i, text in enumerate(texts)]
+    got = summaries.document_textrank(tables(spark, documents=rows)).collect()
+    assert [(r.doc_id, r.rank, r.pos) for r in sorted(got, key=lambda r: r[:2])] == [
+        (3, 1, 0), (4, 1, 0), (4, 2, 1), (4, 3, 2), (5, 1, 3), (5, 2, 2), (5, 3, 1)
+    ]
+    assert [r.score is None for r in got] == [r.doc_id < 5 for r in got]
+
+
 class _Neg:
     def __init__(self, s):
         self.s = s
