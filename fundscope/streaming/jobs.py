@@ -145,8 +145,10 @@ def recommendation_refresh(
         bt.write_batch(batch, history_path, batch_id)
         history = bt.read_all(spark, history_path)
         touched = batch.select("user_id").distinct()
-        recs = recommend.recommendations(tables_with(history), as_of, user_ids=touched)
-        bt.write_batch(recs, out_path, batch_id)
+        recs = recommend.recommendations(tables_with(history), as_of, user_ids=touched).checkpoint()
+        # A row with nothing but the user says that no recommendation is left.
+        without = touched.toDF("userId").join(recs, "userId", "left_anti")
+        bt.write_batch(recs.unionByName(without, allowMissingColumns=True), out_path, batch_id)
 
     return _foreach(orders.dropDuplicates(["order_id"]), checkpoint, "append", fn, trigger)
 
