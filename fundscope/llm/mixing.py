@@ -1,11 +1,12 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 The words of each source, in shuffled document order, form one stream that is
-cut into blocks of equal length.  The mix is a sequence of slots, each of which
-takes a block.  A source has as many slots as its target needs, the last one
-shorter, so that even a source smaller than a block gets its share.  They are
-spread evenly over the mix, each source shifted by its point of the
-golden-ratio sequence, so that every stretch keeps the wanted proportions.
+cut into blocks of equal length.  The mix is a sequence of places.  The points
+of the golden-ratio sequence, mapped through the cumulative weights of the
+sources, say which source fills a place, so that every stretch keeps the wanted
+proportions.  A source's places, ranked, take its blocks in turn.  It has as many
+as its target needs, the last one shorter, so that even a source smaller than a
+block gets its share.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from .common import WORD
 # Golden-ratio steps in whole numbers: CELLS is prime, and STEP / CELLS is nearest to 0.6180339887.
 CELLS = 2_147_483_647
 STEP = 1_327_217_884
-STRETCH = 65_536  # slots that one row lists
+STRETCH = 65_536  # places that one row lists
+ZONES = 4_096  # parts of the range of points
 
 
 def source_targets(
@@ -76,29 +78,66 @@ def numbered(rows: DataFrame, group: str, slice_col: str, order: list[str], amou
 def schedule(targets: DataFrame, block: int) -> DataFrame:
     """The mix as ``(source_no, turn, block_no, words, place)``: in order of ``place``, the blocks of words to take.
 
-    ``turn`` counts a source's slots from 0; once its blocks run out, they start
-    again.  A slot takes the first ``words`` of its block: all of them, but in the
-    last slot only what the target still lacks.
+    Every place has a point of the golden-ratio sequence.  The sources share the
+    range of the points by the slots they need, and a place belongs to the source
+    whose interval holds its point.  ``turn`` ranks the places of a source from 0;
+    once its blocks run out, they start again.  The points miss a source's number
+    of slots by a few: places beyond it are left out, and missing ones follow at
+    the end.  A slot takes the first ``words`` of its block: all of them, but in
+    the last slot only what the target still lacks.
     """
     size, wanted = F.col("source_size"), F.round("target").cast("long")
     left = wanted % size
     slots = F.floor(wanted / size) * F.ceil(size / block) + F.ceil(left / block)
-    sources = targets.where("source_size > 0 and round(target) > 0").select(
-        "source_no", "source_size", F.ceil(size / block).alias("blocks"), slots.alias("slots"), left.alias("left")
+    details = F.struct("source_size", F.ceil(size / block).alias("blocks"), slots.alias("slots"), left.alias("left"))
+    everything = Window.partitionBy(F.lit(0))
+    so_far = F.sum("slots").over(everything.orderBy("source_no"))
+    all_slots = F.sum("slots").over(everything)
+    sources = (
+        targets.where("source_size > 0 and round(target) > 0")
+        .select("source_no", details.alias("source"), slots.alias("slots"))
+        .select(
+            "*",
+            all_slots.alias("all_slots"),
+            F.round((so_far - F.col("slots")) / all_slots * CELLS).cast("long").alias("low"),
+            F.round(so_far / all_slots * CELLS).cast("long").alias("high"),
+        )
+    )
+    # In two steps, so that no task lists all places.
+    stretches = sources.agg(F.max("all_slots").alias("all_slots")).withColumn(
+        "stretch", F.explode(F.sequence(F.lit(0), F.floor((F.col("all_slots") - 1) / STRETCH)))
+    )
+    last = F.least(F.col("all_slots"), (F.col("stretch") + 1) * STRETCH) - 1
+    places = stretches.repartition("stretch").select("stretch", F.explode(F.sequence(F.col("stretch") * STRETCH, last)).alias("place"))
+    points = places.withColumn("point", F.col("place") % CELLS * STEP % CELLS)
+    # Points and intervals meet by zone, so that a place is compared only with the sources near its point.
+    zone = lambda point: F.floor(point * ZONES / CELLS)
+    intervals = sources.where("low < high").select(
+        "source_no", "source", "low", "high", F.explode(F.sequence(zone(F.col("low")), zone(F.col("high") - 1))).alias("zone")
     )
-    # In two steps, so that no task lists all slots of a large source.
-    stretches = sources.withColumn("stretch", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / STRETCH))))
-    last = F.least(F.col("slots"), (F.col("stretch") + 1) * STRETCH) - 1
-    turns = stretches.repartition("source_no", "stretch").withColumn("turn", F.explode(F.sequence(F.col("stretch") * STRETCH, last)))
+    drawn = (
+        points.withColumn("zone", zone(F.col("point")))
+        .join(intervals, "zone")
+        .where("low <= point and point < high")
+        .select("source_no", "source", "stretch", "place")
+    )
+    ranked = numbered(drawn, "source_no", "stretch", ["place"], F.lit(1)).withColumnRenamed("start", "turn")
+    counts = drawn.groupBy("source_no").agg(F.count("*").alias("drawn"))
+    first = F.coalesce("drawn", F.lit(0))
+    missing = (
+        sources.join(counts, "source_no", "left")
+        .where(first < F.col("slots"))
+        .select("source_no", "source", "all_slots", F.explode(F.sequence(first, F.col("slots") - 1)).alias("turn"))
+        .withColumn("place", F.col("all_slots") + F.col("turn"))
+    )
+    columns = ["source_no", "source.*", "turn", "place"]
     block_no = F.col("turn") % F.col("blocks")
     stop = F.when((F.col("turn") == F.col("slots") - 1) & (F.col("left") > 0), F.col("left")).otherwise(size)
-    shift = F.col("source_no") * STEP % CELLS / CELLS
-    return turns.select(
-        "source_no",
-        "turn",
-        block_no.alias("block_no"),
-        F.least(F.lit(block), stop - block_no * block).alias("words"),
-        ((F.col("turn") + shift) / F.col("slots")).alias("place"),
+    return (
+        ranked.select(*columns)
+        .unionByName(missing.select(*columns))
+        .where("turn < slots")
+        .select("source_no", "turn", block_no.alias("block_no"), F.least(F.lit(block), stop - block_no * block).alias("words"), "place")
     )
 
 
@@ -118,6 +157,33 @@ def mix(
     size.  The result is the same on every run.  Rows that repeat an id count each.
     Columns other than the three named are not read.
     """
+    placed, parts = _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats)
+    row = ["id", "source_no", "start", "size"]
+    taken = parts.groupBy(*row).agg(F.sum("words").alias("taken"))
+    return placed.join(taken, row, "left").select(
+        F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
+
+
+def mixed_sequence(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    block: int = 64,
+    slices: int = 1024,
+    max_repeats: int = 2,
+) -> DataFrame:
+    """The order of the mix as ``(place, source, id, first_word, words)``: which words of which row stand at each place.
+
+    Words of a row count from 0.  Rows that share a place follow each other in the block that the place takes.
+    """
+    parts = _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats)[1]
+    return parts.select("place", "source", F.col("id").alias(id_col), "first_word", "words")
+
+
+def _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats) -> tuple[DataFrame, DataFrame]:
+    """All rows with their start in the stream of their source, and the parts of them that the mix takes."""
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
@@ -127,34 +193,28 @@ def mix(
     h = F.xxhash64("id")
     rows = (
         sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
-        .select("id", "size", "source_no", "source_size", "target", h.alias("h"), F.pmod(h, F.lit(slices)).alias("slice"))
+        .select("id", "size", "source_no", sized["source"], "source_size", "target", h.alias("h"), F.pmod(h, F.lit(slices)).alias("slice"))
     )
     placed = numbered(rows, "source_no", "slice", ["h", "id"], F.col("size"))
-    times = (
-        schedule(targets, block)
-        .groupBy("source_no", "block_no", "words")
-        .agg(F.count("*").alias("times"))
-    )
     end = F.col("start") + F.col("size")
     pieces = placed.where("size > 0").select(
         "id",
         "source_no",
+        "source",
         "start",
-        end.alias("end"),
+        "size",
         F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block_no"),
     )
     first = F.col("block_no") * block
-    overlap = F.greatest(F.lit(0), F.least("end", first + F.col("words")) - F.greatest("start", first))
-    taken = (
+    begin = F.greatest("start", first)
+    parts = (
         # The slots grow with the corpus, so they are never broadcast.
-        pieces.join(times.hint("merge"), ["source_no", "block_no"])
-        .groupBy("id", "start", "end")
-        .agg(F.sum(overlap * F.col("times")).alias("taken"))
-        .select("id", "start", (F.col("end") - F.col("start")).alias("size"), "taken")
-    )
-    return placed.join(taken, ["id", "start", "size"], "left").select(
-        F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        pieces.join(schedule(targets, block).withColumnRenamed("words", "block_words").hint("merge"), ["source_no", "block_no"])
+        .withColumn("words", F.least(end, first + F.col("block_words")) - begin)
+        .where("words > 0")
+        .select("place", "source_no", "source", "id", "start", "size", (begin - F.col("start")).alias("first_word"), "words")
     )
+    return placed, parts
 
 
 def first_words(text: str, count: int) -> str:

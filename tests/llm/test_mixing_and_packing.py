@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fundscope.llm.common import default_tokenizer, prepare
-from fundscope.llm.mixing import mix, mixed_documents
+from fundscope.llm.mixing import mix, mixed_documents, mixed_sequence
 from fundscope.llm.packing import pack
 from fundscope.llm.topk_search import top_scores
 from pyspark.sql import functions as F
@@ -53,6 +53,30 @@ def test_mix_reaches_targets(docs):
     assert words == sum(r["taken"] for r in got)
 
 
+def test_every_stretch_of_the_mix_keeps_its_proportions(docs):
+    parts = mixed_sequence(docs, block=16).collect()
+    taken, total = defaultdict(int), defaultdict(int)
+    for r in parts:
+        taken[r["doc_id"]] += r["words"]
+        total[r["source"]] += r["words"]
+    assert taken == {r["doc_id"]: r["taken"] for r in mix(docs, block=16).collect() if r["taken"]}
+    places = sorted({r["place"] for r in parts})
+    share = {source: words / sum(total.values()) for source, words in total.items()}
+    for start in range(0, len(places) - 500, 500):
+        within = defaultdict(int)
+        for r in parts:
+            if places[start] <= r["place"] < places[start + 500]:
+                within[r["source"]] += r["words"]
+        for source, wanted in share.items():
+            assert within[source] / sum(within.values()) == pytest.approx(wanted, abs=0.02)
+
+
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "w " * 3000, "large", 1) for i in range(20)] + [(100 + i, "w " * (5 + i % 50), f"s{i:03}", 1) for i in range(200)]
+    for r in mix(spark.createDataFrame(rows, SCHEMA)).where("source_size < 3000").collect():
+        assert r["taken"] == round(r["target"])
+
+
 def test_packing_holds_every_token_once(docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
