@@ -217,9 +217,9 @@ def _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats) -
     return placed, parts
 
 
-def first_words(text: str, count: int) -> str:
-    """``text`` up to the end of its word number ``count``."""
-    for n, word in enumerate(re.finditer(WORD, text), 1):
+def first_words(text: str | None, count: int | None) -> str | None:
+    """``text`` up to the end of its word number ``count``; NULL stays NULL."""
+    for n, word in enumerate(re.finditer(WORD, text or ""), 1):
         if n == count:
             return text[: word.end()]
     return text
@@ -236,8 +236,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         F.floor(F.col("taken") / F.col("size")).cast("int").alias("mixed_turns"),
         (F.col("taken") % F.col("size")).cast("int").alias("mixed_words"),
     ).dropDuplicates(["mixed_id"])
-    rows = docs.join(taken, docs[id_col] == taken["mixed_id"])
-    whole = rows.where("mixed_turns > 0").withColumn("mixed_turns", F.explode(F.sequence(F.lit(1), "mixed_turns")))
-    cut = F.udf(first_words, "string", useArrow=True)(text_col, "mixed_words")
-    partial = rows.where("mixed_words > 0").withColumn(text_col, cut)
-    return whole.select(*docs.columns).unionByName(partial.select(*docs.columns))
+    # One entry per copy: NULL for a whole document, the number of words for the one that is cut.
+    whole = F.array_repeat(F.lit(None).cast("int"), F.col("mixed_turns"))
+    cut = F.filter(F.array("mixed_words"), lambda words: words > 0)
+    rows = docs.join(taken, docs[id_col] == taken["mixed_id"]).withColumn("mixed_words", F.explode(F.concat(whole, cut)))
+    to_cut = F.when(F.col("mixed_words").isNotNull(), F.col(text_col))
+    text = F.coalesce(F.udf(first_words, "string", useArrow=True)(to_cut, "mixed_words"), text_col)
+    return rows.withColumn(text_col, text).select(*docs.columns)
