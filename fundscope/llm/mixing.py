@@ -22,6 +22,7 @@ from .common import WORD
 CELLS = 2_147_483_647
 STEP = 1_327_217_884
 STRETCH = 65_536  # places that one row lists
+BROADCAST_SOURCES = 100_000  # beyond it, rows meet their source in a shuffle
 ZONES = 4_096  # parts of the range of points
 
 
@@ -60,6 +61,7 @@ def source_targets(
 def numbered(rows: DataFrame, group: str, slice_col: str, order: list[str], amount: Column) -> DataFrame:
     """``rows`` with ``start``: the total ``amount`` before each row of its group, in slice and row order.
 
+    Rows are few bytes each, so Spark may take them for the side to broadcast; the merge hints here and below prevent it.
     Totals are taken per slice first, so no task sorts a whole group.
     """
     rows = rows.withColumn("amount", amount)
@@ -69,7 +71,7 @@ def numbered(rows: DataFrame, group: str, slice_col: str, order: list[str], amou
     within = Window.partitionBy(group, slice_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("start", F.coalesce(F.sum("amount").over(within), F.lit(0)))
-        .join(starts, [group, slice_col])
+        .join(starts.hint("merge"), [group, slice_col])
         .withColumn("start", F.col("start") + F.col("offset"))
         .drop("amount", "offset")
     )
@@ -117,7 +119,7 @@ def schedule(targets: DataFrame, block: int) -> DataFrame:
     )
     drawn = (
         points.withColumn("zone", zone(F.col("point")))
-        .join(intervals, "zone")
+        .join(intervals.hint("merge"), "zone")
         .where("low <= point and point < high")
         .select("source_no", "source", "stretch", "place")
     )
@@ -160,7 +162,7 @@ def mix(
     placed, parts = _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats)
     row = ["id", "source_no", "start", "size"]
     taken = parts.groupBy(*row).agg(F.sum("words").alias("taken"))
-    return placed.join(taken, row, "left").select(
+    return placed.join(taken.hint("merge"), row, "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
@@ -190,6 +192,8 @@ def _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats) -
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
     targets = source_targets(sized, max_repeats=max_repeats).checkpoint()
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
     h = F.xxhash64("id")
     rows = (
         sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
@@ -208,7 +212,6 @@ def _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats) -
     first = F.col("block_no") * block
     begin = F.greatest("start", first)
     parts = (
-        # The slots grow with the corpus, so they are never broadcast.
         pieces.join(schedule(targets, block).withColumnRenamed("words", "block_words").hint("merge"), ["source_no", "block_no"])
         .withColumn("words", F.least(end, first + F.col("block_words")) - begin)
         .where("words > 0")
