@@ -192,11 +192,10 @@ def _scheduled(docs, id_col, text_col, source_col, block, slices, max_repeats) -
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
     targets = source_targets(sized, max_repeats=max_repeats).checkpoint()
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    near = F.broadcast(targets) if targets.count() <= BROADCAST_SOURCES else targets
     h = F.xxhash64("id")
     rows = (
-        sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
+        sized.join(near, sized["source"].eqNullSafe(near["source"]))
         .select("id", "size", "source_no", sized["source"], "source_size", "target", h.alias("h"), F.pmod(h, F.lit(slices)).alias("slice"))
     )
     placed = numbered(rows, "source_no", "slice", ["h", "id"], F.col("size"))
