@@ -1,3 +1,6 @@
+import os
+import shutil
+
 import pytest
 
 from build import frame
@@ -5,6 +8,7 @@ from fundscope.functions.times import lenient_timestamp
 from fundscope.plans.sinks import read_groups, replace_groups
 from fundscope.session import scratch_path
 from fundscope.sources.tables import read_table
+from fundscope.streaming import tables as batches
 
 
 def test_recomputed_keys_without_rows_lose_their_earlier_ones(spark):
@@ -18,6 +22,44 @@ def test_recomputed_keys_without_rows_lose_their_earlier_ones(spark):
     assert left() == []
 
 
+def _local(folder):
+    return folder.removeprefix("file:")
+
+
+def test_compacted_tables_read_the_same_without_their_old_batches(spark):
+    path = scratch_path(spark, "compacted")
+    rows = lambda *r: spark.createDataFrame(list(r), "userId long, rank int, name string")
+    left = lambda where: sorted(tuple(r) for r in read_groups(spark, where, ["userId"]).collect())
+    replace_groups(rows((1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (3, 1, "c")), path, "userId")
+    assert batches.compact(spark, path, ["userId"]) == []
+    replace_groups(rows((1, 1, "z")), path, "userId", [1, 2])
+    replace_groups(rows((4, 1, "d")), path, "userId", [4])
+    before = left(path)
+    unneeded = batches.compact(spark, path, ["userId"])
+    assert [os.path.basename(f) for f in unneeded] == ["batch=0", "batch=1"]
+    assert left(path) == before == [(1, 1, "z"), (3, 1, "c"), (4, 1, "d")]
+
+    # A later write builds on the snapshot, and a second snapshot on the first.
+    assert replace_groups(rows((3, 1, "new")), path, "userId", [3]) == 3
+    unneeded = batches.compact(spark, path, ["userId"])
+    names = {os.path.basename(f) for f in unneeded}
+    assert {"batch=0", "batch=1", "batch=2"} < names and len(names) == 4
+    remaining = scratch_path(spark, "remaining")
+    shutil.copytree(_local(path), _local(remaining), ignore=lambda _, found: names & set(found))
+    assert left(remaining) == left(path) == [(1, 1, "z"), (3, 1, "new"), (4, 1, "d")]
+
+
+def test_unfinished_snapshots_are_not_read(spark):
+    path = scratch_path(spark, "unfinished")
+    for number in range(3):
+        batches.write_batch(spark.createDataFrame([(number,)], "n long"), path, number)
+    batches.compact(spark, path)
+    (snapshot,) = os.listdir(f"{_local(path)}/_snapshots")
+    stopped = scratch_path(spark, "stopped")
+    shutil.copytree(_local(path), _local(stopped), ignore=lambda folder, found: {"_SUCCESS"} & set(found) if snapshot in folder else set())
+    assert [sorted(r.n for r in batches.read_all(spark, p).collect()) for p in (path, stopped)] == [[0, 1, 2]] * 2
+
+
 def test_upper_case_columns_load(spark):
     base = scratch_path(spark, "export")
     stores = frame(spark, "stores", [{"store_id": 1, "store_name": "x"}])
