@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fundscope.operators import pagerank
+from fundscope.operators.large_graphs import rank_large_graphs
 from fundscope.plans import summaries
 
 import brute_force
@@ -35,6 +36,21 @@ def test_sparse_iteration_matches_dense_matrix(seed):
     assert fast.sum() == pytest.approx(1.0)
 
 
+def test_joins_give_the_scores_of_the_single_task_form(spark, monkeypatch):
+    # The second graph moves on in every round; the others stop before.
+    graphs = {1: ["", "?!"], 2: ["good taste", "good box", "box again plain", "", "taste 맛 배송 맛"], 3: ["fast", "fast"]}
+    rows = [(g, p, brute_force.terms_of(s)) for g, texts in graphs.items() for p, s in enumerate(texts)]
+    sentences = spark.createDataFrame([*rows, (None, 0, ["fast"])], "doc long, pos int, terms array<string>")
+    monkeypatch.setattr(pagerank, "MAX_ROUNDS", 3)
+    expected = {
+        (g, p): score
+        for g, texts in graphs.items()
+        for p, score in enumerate(pagerank.score_terms([brute_force.terms_of(s) for s in texts]))
+    }
+    got = {(r.doc, r.pos): r.score for r in rank_large_graphs(sentences, ["doc"], max_rounds=3).collect()}
+    assert got == pytest.approx(expected, abs=1e-12)
+
+
 def _reviews(spark, rows):
     return tables(spark, reviews=rows)
 
