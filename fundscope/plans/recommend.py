@@ -30,6 +30,7 @@ from ..functions.scores import as_of_literal, days_left, rank_key
 from ..operators.cosine_topk import score_blocks
 from ..operators.pagerank import partition_by_group
 from ..operators.pruned_topk import promising_groups, score_promising, tag_groups
+from ..operators.reasons import top_reasons
 from ..operators.skew import split_join
 from ..operators.text_profiles import profiles
 from ..operators.tfidf import capped_vocabulary
@@ -368,12 +369,8 @@ def hybrid_inputs(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
     return found, candidate_features(t, candidate_counts), shared, n_candidates
 
 
-def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_TERMS, most: int | None = None) -> DataFrame:
-    """For each known user with tagged history and a non-empty vocabulary, the ``k`` closest candidates.
-
-    Only candidates whose tags may bring them among the user's best are scored.
-    With ``most``, about that many are scored per user, and a few results may be missed.
-    """
+def hybrid_users(t: Tables, user_ids=None, max_terms: int = MAX_TERMS):
+    """The users to score with both halves of their profiles, and the rest of :func:`hybrid_inputs`."""
     found, cands, shared, n_candidates = hybrid_inputs(t, user_ids, max_terms)
     users = found.join(tag_profiles(_of_users(t, user_ids)), "user_id", "left").withColumn(
         "q_norm2", F.coalesce("q_norm2", F.lit(0.0))
@@ -381,10 +378,14 @@ def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_
     # The profiles (one row per user) are written once to the shared checkpoint
     # folder: the history joins behind them run a single time, and a lost
     # executor during scoring re-reads them instead of recomputing them.
-    users = users.checkpoint()
+    return users.checkpoint(), cands.checkpoint(), shared, n_candidates
+
+
+def best_candidates(users: DataFrame, cands: DataFrame, shared, n_candidates: int, k: int, most: int | None = None) -> DataFrame:
+    """``(user_id, rank, funding_id, score)``: the ``k`` closest candidates of users from :func:`hybrid_users`."""
     n_users = users.count()
     terms, document_counts = [s[0] for s in shared], [s[2] for s in shared]
-    groups, members = tag_groups(cands.checkpoint())
+    groups, members = tag_groups(cands)
     promising = promising_groups(users, groups, n_users, k, most).checkpoint()
     pairs = score_promising(users, members, promising.where("groups is not null"), terms, document_counts, n_users, k)
     # Users without quantities have no tags to tell candidates apart: they meet them all.
@@ -395,6 +396,22 @@ def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "funding_id", "score")
 
 
+def hybrid_top10(t: Tables, user_ids=None, k: int = TOP_K, max_terms: int = MAX_TERMS, most: int | None = None) -> DataFrame:
+    """For each known user with tagged history and a non-empty vocabulary, the ``k`` closest candidates.
+
+    Only candidates whose tags may bring them among the user's best are scored.
+    With ``most``, about that many are scored per user, and a few results may be missed.
+    """
+    return best_candidates(*hybrid_users(t, user_ids, max_terms), k, most)
+
+
+def recommendation_reasons(t: Tables, user_ids=None, k: int = TOP_K, reasons: int = 3) -> DataFrame:
+    """Up to ``reasons`` tags and terms that add most to the score of each row of :func:`hybrid_top10`."""
+    users, cands, shared, n_candidates = hybrid_users(t, user_ids)
+    pairs = best_candidates(users, cands, shared, n_candidates, k).select("user_id", "funding_id").checkpoint()
+    return top_reasons(pairs, users, cands, [s[0] for s in shared], [s[2] for s in shared], users.count(), reasons)
+
+
 def user_text_profiles(t: Tables, user_ids=None, max_terms: int = MAX_TERMS) -> DataFrame:
     """``(user_id, term, weight)``: each warm user's mean TF-IDF vector fitted with the candidates."""
     found = hybrid_inputs(t, user_ids, max_terms)[0]

@@ -22,6 +22,7 @@ from .plans import (
     reports,
     sinks,
     summaries,
+    tagging,
     text_features,
 )
 from .session import scratch_path, ship_package, tune
@@ -123,6 +124,14 @@ def hybrid_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.hybrid_top10(_tables(spark, base_dir))
 
 
+def recommendation_reasons(spark: SparkSession, base_dir: str, user_ids=None) -> DataFrame:
+    return recommend.recommendation_reasons(_tables(spark, base_dir), user_ids)
+
+
+def tag_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tagging.tag_suggestions(_tables(spark, base_dir))
+
+
 def also_bought(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience.also_bought(_tables(spark, base_dir))
 

@@ -1,7 +1,9 @@
 """Hybrid ranking against a direct per-user TF-IDF fit."""
 
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from fundscope.plans import recommend
@@ -73,6 +75,33 @@ def test_worked_example_scores(spark):
     assert [round(r.score, 6) for r in rows] == [0.921132, 0.538911, 0.046490, 0.0]
 
 
+def test_reasons_are_the_largest_parts_of_each_score(spark):
+    texts = {1: "red apple", 2: "green apple", 3: "blue tea", 4: "", 9: "blue coffee"}
+    links = {1: {"fruit": 1, "fresh": 1}, 2: {"fruit": 1}, 3: {}, 4: {}}
+    quantities = {"fruit": 2, "fresh": 2}
+    history = [1, 1, 9]  # one row per tag of a bought funding
+    corpus = [texts[f].split() for f in (*history, 1, 2, 3, 4)]
+    idf = {w: np.log(8 / (1 + n)) + 1 for w, n in Counter(w for words in corpus for w in words).items()}
+
+    def vector(funding):
+        length = np.sqrt(sum(idf[w] ** 2 for w in texts[funding].split()))
+        return {w: idf[w] / length for w in texts[funding].split()}
+
+    profile = {w: sum(vector(f).get(w, 0) for f in history) / 3 for w in idf}
+    norm = lambda *parts: np.sqrt(sum(x * x for part in parts for x in part.values()))
+    expected = {}
+    for funding, tags in links.items():
+        words = vector(funding)
+        both = norm(quantities, profile) * (norm(tags, words) or 1)
+        parts = [(quantities[x] * n / both, "tag", x) for x, n in tags.items()]
+        parts += [(profile[w] * x / both, "term", w) for w, x in words.items()]
+        parts = sorted((-round(value, 9), kind, x) for value, kind, x in parts if value > 1e-9)
+        expected |= {(funding, rank): (kind, x, pytest.approx(-value, abs=2e-9)) for rank, (value, kind, x) in enumerate(parts[:3], 1)}
+    got = recommend.recommendation_reasons(_worked_example(spark)).collect()
+    assert {r.user_id for r in got} == {7}
+    assert {(r.funding_id, r.reason_rank): (r.kind, r.feature, r.contribution) for r in got} == expected
+
+
 def test_empty_vocabulary_gives_no_rows(spark):
     t = tables(
         spark,
