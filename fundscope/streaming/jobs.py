@@ -123,9 +123,9 @@ def recommendation_refresh(
 ) -> StreamingQuery:
     """Recompute the recommendations of users with new orders after each batch.
 
-    New distinct orders are appended to the job's own order history; the
-    users they name are recomputed over that history and their rows replace
-    earlier rows.  A user's recommendations depend only on the user's own
+    New distinct orders are appended to the job's own order history, which is
+    stored in parts by user; the users they name are recomputed over their
+    parts of that history and their rows replace earlier rows.  A user's recommendations depend only on the user's own
     orders, so untouched users keep correct rows.  Users without orders are
     written once, before the first batch, from an empty history.
     """
@@ -142,9 +142,9 @@ def recommendation_refresh(
         bt.write_batch(recommend.recommendations(tables_with(empty), as_of), out_path, -1)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        bt.write_batch(batch, history_path, batch_id)
-        history = bt.read_all(spark, history_path)
+        bt.append_history(batch, history_path, batch_id, "user_id")
         touched = batch.select("user_id").distinct()
+        history = batch if touched.isEmpty() else bt.read_history(touched, history_path, "user_id")
         recs = recommend.recommendations(tables_with(history), as_of, user_ids=touched).checkpoint()
         # A row with nothing but the user says that no recommendation is left.
         without = touched.toDF("userId").join(recs, "userId", "left_anti")
@@ -311,9 +311,9 @@ def review_summary_refresh(reviews: DataFrame, out_path: str, history_path: str,
     _prepare(spark)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        bt.write_batch(batch, history_path, batch_id)
-        history = bt.read_all(spark, history_path)
+        bt.append_history(batch, history_path, batch_id, "product_id")
         touched = batch.select("product_id").distinct()
+        history = batch if touched.isEmpty() else bt.read_history(touched, history_path, "product_id")
         t = Tables.from_frames(spark, reviews=history)
         bt.write_batch(summaries.review_summaries(t, product_ids=touched), out_path, batch_id)
 

@@ -84,3 +84,11 @@ def test_restarted_stream_equals_batch(spark, sf0001, name):
         start(jobs.read_stream(spark, f"{folder}/in", source), t, folder).awaitTermination()
     got = read(spark, folder)
     assert_same(got.toPandas(), batch(t).select(*got.columns).toPandas())
+
+
+def test_a_first_batch_without_rows_leaves_an_empty_table(spark, sf0001):
+    folder = scratch_path(spark, "no-reviews")
+    Tables(spark, sf0001).reviews.limit(0).write.parquet(f"{folder}/in")
+    stream = jobs.read_stream(spark, f"{folder}/in", "reviews")
+    jobs.review_summary_refresh(stream, f"{folder}/out", f"{folder}/history", f"{folder}/progress").awaitTermination()
+    assert jobs.read_review_summaries(spark, f"{folder}/out").count() == 0

@@ -1,4 +1,5 @@
 import os
+import re
 import shutil
 
 import pytest
@@ -49,6 +50,22 @@ def test_compacted_tables_read_the_same_without_their_old_batches(spark):
     assert left(remaining) == left(path) == [(1, 1, "z"), (3, 1, "new"), (4, 1, "d")]
 
 
+def test_history_is_read_only_where_a_batch_touches_it(spark):
+    path = scratch_path(spark, "history")
+    rows = lambda *r: spark.createDataFrame(list(r), "order_id long, user_id long")
+    first, second = [(n, n % 40) for n in range(200)], [(200, 7), (201, 7)]
+    for number, orders in enumerate((first, second, [(202, 8)])):
+        batches.append_history(rows(*orders), path, number, "user_id")
+    for _ in range(2):  # as written, then from a snapshot
+        found = batches.read_history(rows((0, 7)).select("user_id"), path, "user_id")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^\]]*part#", plan), plan
+        users = {r.user_id for r in found.collect()}
+        assert 7 in users and len(users) < 10
+        assert sorted(r.order_id for r in found.where("user_id = 7").collect()) == [n for n, u in first + second if u == 7]
+        batches.compact(spark, path)
+
+
 def test_unfinished_snapshots_are_not_read(spark):
     path = scratch_path(spark, "unfinished")
     for number in range(3):
