@@ -113,3 +113,12 @@ def test_empty_vocabulary_gives_no_rows(spark):
         purchases=[{"order_id": 1, "user_id": 7, "funding_id": 1, "qty": 1}],
     )
     assert recommend.hybrid_top10(t).count() == 0
+
+
+def test_texts_travel_as_lists_of_numbers(spark):
+    counts = spark.createDataFrame([(1, "red", 2), (1, "apple", 1)], "funding_id long, term string, tf long")
+    stats = spark.createDataFrame([("red", 5, 3)], "term string, c_total long, c_df long")
+    texts = recommend.history_texts(counts, stats)
+    assert [kind for _, kind in texts.dtypes] == ["bigint", "array<string>", *["array<int>"] * 3]
+    (r,) = texts.collect()
+    assert sorted(zip(r.terms, r.tf, r.c_total, r.c_df)) == [("apple", 1, 0, 0), ("red", 2, 5, 3)]
