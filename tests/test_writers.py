@@ -3,6 +3,7 @@ import re
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from build import frame
 from fundscope.functions.times import lenient_timestamp
@@ -66,6 +67,18 @@ def test_history_is_read_only_where_a_batch_touches_it(spark):
         batches.compact(spark, path)
 
 
+def test_a_batch_of_many_tasks_is_stored_in_few_files(spark):
+    path = scratch_path(spark, "few-files")
+    orders = spark.range(0, 20_000, 1, 40).select(F.col("id").alias("order_id"), (F.col("id") % 5000).alias("user_id"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in the batches of a stateful stream
+    try:
+        stored = batches.append_history(orders, path, 0, "user_id")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(stored.inputFiles()) <= batches.HISTORY_PARTS * 2
+    assert stored.exceptAll(orders).isEmpty() and stored.count() == 20_000
+
+
 def test_unfinished_snapshots_are_not_read(spark):
     path = scratch_path(spark, "unfinished")
     for number in range(3):
