@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fundscope.operators import text_profiles
 from fundscope.plans import recommend
 from fundscope.sources.tables import Tables
 
@@ -122,3 +123,19 @@ def test_texts_travel_as_lists_of_numbers(spark):
     assert [kind for _, kind in texts.dtypes] == ["bigint", "array<string>", *["array<int>"] * 3]
     (r,) = texts.collect()
     assert sorted(zip(r.terms, r.tf, r.c_total, r.c_df)) == [("apple", 1, 0, 0), ("red", 2, 5, 3)]
+
+
+def test_tags_join_the_text_profiles_without_a_further_shuffle(spark):
+    docs = spark.createDataFrame([(1, 10, 1), (2, 10, 2), (2, 11, 1)], "user_id long, funding_id long, m long")
+    texts = spark.createDataFrame(
+        [(10, ["a", "b"], [1, 1], [0, 0], [0, 0]), (11, ["b"], [2], [0], [0])],
+        "funding_id long, terms array<string>, tf array<int>, c_total array<int>, c_df array<int>",
+    )
+    tags = spark.createDataFrame([(2, ["x"], [3.0], 9.0), (3, ["y"], [1.0], 1.0)], f"user_id long, {text_profiles.TAG_SCHEMA}")
+    plain = text_profiles.profiles(docs, texts, [], 5, 500)
+    found = text_profiles.profiles(docs, texts, [], 5, 500, tags)
+    rows = lambda df: sorted(df.collect(), key=lambda r: r.user_id)
+    assert [(r.user_id, r.q_tags, r.q_vals, r.q_norm2) for r in rows(found)] == [(1, None, None, None), (2, ["x"], [3.0], 9.0)]
+    assert rows(found.select(plain.columns)) == rows(plain)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FlatMapCoGroupsInArrow")]
