@@ -2,66 +2,103 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scores import rank_key
+from ..functions.scores import SCORE_DECIMALS, rank_key
 from ..operators.topk import top_k_per_group
 from ..session import shared_dir
 from ..sources.tables import Tables
 from .catalog import candidate_ids
 
-# Buyers of more fundings than this are not paired up; see also_bought.
+# Purchases of either side that meet in one task.  The first side is copied once per block of the second, and the other way round.
+ROWS_PER_SIDE = 2_000_000
+PARTNERS_PER_SIDE = 6_000_000
+# Buyers of more fundings than this are added to a funding's counts one by one, all others together.
 BUSY_BUYER = 200
+COUNTED_AT_ONCE = 4_000_000
 
+SHARED = "a long, b long, shared long, n_a long, n_b long"
 
-def also_bought(t: Tables, k: int = 10) -> DataFrame:
-    """For each candidate, the ``k`` others whose buyers overlap most: ``shared / sqrt(buyers * buyers)``.
 
-    Pairs are counted per buyer, which costs the square of the fundings bought,
-    so the few busy buyers are handled apart.  They are stored as a list with
-    each of their fundings and added to the counts of all pairs that others
-    have in common.  Of the remaining pairs only those with the fewest buyers
-    can rank, so each list meets only its ``k + 1`` best partners.
+def _groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, where the values of each start (with the end of the last), and all values in that order."""
+    order = np.lexsort((values, keys))
+    names, starts = np.unique(keys[order], return_index=True)
+    return names, np.append(starts, len(keys)), values[order]
+
+
+def _add_shared(counts: np.ndarray, buyers: np.ndarray, starts: np.ndarray, bought: np.ndarray) -> None:
+    """Add 1 to the count of every funding that each of ``buyers`` bought."""
+    sizes = starts[buyers + 1] - starts[buyers]
+    busy = sizes > BUSY_BUYER
+    for buyer in buyers[busy]:
+        counts[bought[starts[buyer] : starts[buyer + 1]]] += 1
+    buyers, sizes = buyers[~busy], sizes[~busy]
+    step = max(1, COUNTED_AT_ONCE // max(1, BUSY_BUYER))
+    for low in range(0, len(buyers), step):
+        some, size = buyers[low : low + step], sizes[low : low + step]
+        at = np.arange(size.sum()) + np.repeat(starts[some] - np.cumsum(size) + size, size)
+        np.add.at(counts, bought[at], 1)
+
+
+def shared_buyers(bought: DataFrame, k: int) -> DataFrame:
+    """:data:`SHARED`: fundings with common buyers, the ``k`` closest ``b`` of each ``a`` and more.
+
+    ``bought`` has every pair of ``user_id`` and ``funding_id`` once.  Fundings
+    are dealt to blocks with all their buyers, and two blocks meet in one task.
+    It counts the common buyers of one funding after the other, so the pairs of
+    fundings, as many as the square of what a buyer bought, are never rows.
     """
+    rows, parallel = bought.count(), bought.sparkSession.sparkContext.defaultParallelism
+    partner_blocks = max(1, -(-rows // PARTNERS_PER_SIDE))
+    blocks = max(-(-2 * parallel // partner_blocks), -(-rows // ROWS_PER_SIDE))
+    block = lambda n: F.pmod(F.xxhash64("funding_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = bought.withColumn("ab", block(blocks)).withColumn("bb", every(partner_blocks))
+    # Fresh column identities keep the two sides of the self-pairing apart.
+    right = bought.select(*(F.col(c).alias(c) for c in bought.columns))
+    right = right.withColumn("bb", block(partner_blocks)).withColumn("ab", every(blocks))
+
+    def count(asking: pa.Table, others: pa.Table) -> pa.Table:
+        found = [np.zeros((5, 0), np.int64)]
+        if asking.num_rows and others.num_rows:
+            partners, place, n_b = np.unique(others["funding_id"].to_numpy(), return_inverse=True, return_counts=True)
+            users, starts, theirs = _groups(others["user_id"].to_numpy(), place)
+            fundings, ends, buyers = _groups(asking["funding_id"].to_numpy(), asking["user_id"].to_numpy())
+            at = np.minimum(np.searchsorted(users, buyers), len(users) - 1)
+            known = users[at] == buyers
+            counts = np.zeros(len(partners), np.int32)
+            for funding, low, high in zip(fundings, ends, ends[1:]):
+                _add_shared(counts, at[low:high][known[low:high]], starts, theirs)
+                near = np.flatnonzero(counts)
+                shared = counts[near].astype(np.int64)
+                counts[near] = 0
+                near, shared = near[partners[near] != funding], shared[partners[near] != funding]
+                close = np.floor(shared / np.sqrt((high - low) * n_b[near]) * 10.0**SCORE_DECIMALS + 0.5)
+                if len(near) > k:
+                    some = np.flatnonzero(close >= np.partition(close, len(near) - k)[len(near) - k])
+                    # Partners are in the order of their ids, so a stable sort settles ties by the smaller id.
+                    some = some[np.argsort(-close[some], kind="stable")[:k]]
+                    near, shared = near[some], shared[some]
+                whole = np.full(len(near), funding), partners[near], shared, np.full(len(near), high - low), n_b[near]
+                found.append(np.array(whole, np.int64))
+        return pa.table(list(np.concatenate(found, axis=1)), names=[c.split()[0] for c in SHARED.split(", ")])
+
+    return left.groupBy("ab", "bb").cogroup(right.groupBy("ab", "bb")).applyInArrow(count, SHARED)
+
+
+def also_bought(t: Tables, k: int = 10) -> DataFrame:
+    """For each candidate, the ``k`` others whose buyers overlap most: ``shared / sqrt(buyers * buyers)``."""
     shared_dir(t.spark)
     bought = (
         t.purchases.select("user_id", "funding_id").join(candidate_ids(t), "funding_id", "left_semi").distinct().checkpoint()
     )
-    busy = bought.groupBy("user_id").count().where(F.col("count") > BUSY_BUYER).select("user_id").checkpoint()
-    lists = bought.join(busy, "user_id", "left_semi").groupBy("funding_id").agg(F.sort_array(F.collect_list("user_id")).alias("busy"))
-    items = (
-        bought.groupBy("funding_id")
-        .agg(F.count(F.lit(1)).alias("buyers"))
-        .join(lists, "funding_id", "left")
-        .withColumn("busy", F.coalesce("busy", F.array().cast("array<bigint>")))
-        .checkpoint()
-    )
-    side = lambda name: items.select(F.col("funding_id").alias(name), F.struct("buyers", "busy").alias(f"of_{name}"))
-
-    others = bought.join(busy, "user_id", "left_anti")
-    pairs = others.withColumnRenamed("funding_id", "a").join(others.withColumnRenamed("funding_id", "b"), "user_id")
-    pairs = pairs.where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    common = F.size(F.array_intersect("of_a.busy", "of_b.busy"))
-    counted = pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", (F.col("shared") + common).alias("shared"), F.col("of_a.buyers").alias("n_a"), F.col("of_b.buyers").alias("n_b")
-    )
-    mirrored = counted.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared", F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"))
-
-    # Partners by busy buyers alone, once for all fundings with the same list of them.
-    meet = items.where(F.size("busy") > 0).select("busy", "funding_id", "buyers", F.explode("busy").alias("user_id"))
-    asking = meet.select("busy", "user_id").distinct()
-    partners = asking.join(meet.select("user_id", F.col("funding_id").alias("b"), F.col("buyers").alias("n_b")), "user_id")
-    partners = partners.groupBy("busy", "b", "n_b").agg(F.count(F.lit(1)).alias("shared"))
-    closeness = F.col("shared") / F.sqrt("n_b")
-    partners = top_k_per_group(partners, ["busy"], [closeness.desc(), F.col("b").asc()], k + 1).drop("rank")
-    by_busy = items.join(partners, "busy").where("funding_id <> b").select(
-        F.col("funding_id").alias("a"), "b", "shared", F.col("buyers").alias("n_a"), "n_b"
-    )
-    found = counted.unionByName(mirrored).unionByName(by_busy).groupBy("a", "b", "n_a", "n_b").agg(F.max("shared").alias("shared"))
-    found = found.withColumn("similarity", F.col("shared") / F.sqrt(F.col("n_a") * F.col("n_b")))
+    found = shared_buyers(bought, k).withColumn("similarity", F.col("shared") / F.sqrt(F.col("n_a") * F.col("n_b")))
     top = top_k_per_group(found, ["a"], [rank_key(F.col("similarity")).desc(), F.col("b").asc()], k)
     return top.select(
         F.col("a").alias("funding_id"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("other_id"),
-        F.col("shared").cast("bigint").alias("shared_buyers"), "similarity",
+        F.col("shared").alias("shared_buyers"), "similarity",
     )
