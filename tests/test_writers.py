@@ -24,6 +24,19 @@ def test_recomputed_keys_without_rows_lose_their_earlier_ones(spark):
     assert left() == []
 
 
+def test_reading_a_few_columns_shuffles_no_others(spark, capsys):
+    path = scratch_path(spark, "narrow")
+    rows = lambda *r: spark.createDataFrame(list(r), "userId long, rank int, name string")
+    replace_groups(rows((1, 1, "a"), (2, 1, None), (3, 1, "c")), path, "userId")
+    replace_groups(rows((1, None, "z")), path, "userId", [1, 3])
+    found = read_groups(spark, path, ["userId"]).select("userId", "rank")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, None), (2, 1)]
+    capsys.readouterr()
+    found.explain("formatted")
+    shuffled = re.findall(r"Exchange *\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("name" in columns for columns in shuffled)
+
+
 def _local(folder):
     return folder.removeprefix("file:")
 
