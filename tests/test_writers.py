@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from build import frame
 from fundscope.functions.times import lenient_timestamp
-from fundscope.plans.sinks import read_groups, replace_groups
+from fundscope.plans.sinks import next_batch, read_groups, replace_groups
 from fundscope.session import scratch_path
 from fundscope.sources.tables import read_table
 from fundscope.streaming import tables as batches
@@ -37,6 +37,17 @@ def test_reading_a_few_columns_shuffles_no_others(spark, capsys):
     assert shuffled and not any("name" in columns for columns in shuffled)
 
 
+def test_groups_written_since_a_batch(spark):
+    path = scratch_path(spark, "since")
+    rows = lambda *r: spark.createDataFrame(list(r), "userId long, rank int, name string")
+    replace_groups(rows((1, 1, "a"), (2, 1, "a"), (3, 1, "c")), path, "userId")
+    refresh = next_batch(spark, path)
+    replace_groups(rows((1, 1, "z")), path, "userId", [1, 2])
+    replace_groups(rows((4, 1, "d")), path, "userId", [4])
+    found = read_groups(spark, path, ["userId"], since=refresh)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, "z"), (4, 1, "d")]
+
+
 def _local(folder):
     return folder.removeprefix("file:")
 
