@@ -13,6 +13,7 @@ from fundscope.sources.tables import Tables
     [
         (recommend.hybrid_top10, "s_terms"),
         (approx.approx_similar_fundings, "s_terms"),
+        (recommend.recommendation_reasons, "s_terms"),
     ],
 )
 def test_long_rows_meet_in_bundles(spark, sf0001, job, long):
