@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fundscope.plans import approx, recommend
+from fundscope.plans import approx, recommend, sinks
 from fundscope.sources.tables import Tables
 
 
@@ -14,6 +14,7 @@ from fundscope.sources.tables import Tables
         (recommend.hybrid_top10, "s_terms"),
         (approx.approx_similar_fundings, "s_terms"),
         (recommend.recommendation_reasons, "s_terms"),
+        (sinks.recommendation_json, "fundingDesc"),
     ],
 )
 def test_long_rows_meet_in_bundles(spark, sf0001, job, long):
