@@ -92,3 +92,23 @@ def test_a_first_batch_without_rows_leaves_an_empty_table(spark, sf0001):
     stream = jobs.read_stream(spark, f"{folder}/in", "reviews")
     jobs.review_summary_refresh(stream, f"{folder}/out", f"{folder}/history", f"{folder}/progress").awaitTermination()
     assert jobs.read_review_summaries(spark, f"{folder}/out").count() == 0
+
+
+def test_merging_a_window_makes_no_data_frame_but_the_result(monkeypatch):
+    """Frames for a few rows per product took most of the job's time."""
+    import pandas as pd
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    new = lambda *rows: iter([pd.DataFrame(rows, columns=["review_id", "rating", "content", "created_us"])])
+    monkeypatch.setattr(pd, "concat", None)
+    merge, state = jobs._window_merge(3), State()
+    (first,) = merge((7,), new((1, 5.0, "a", 10), (2, None, None, 30), (1, 5.0, "a", 10)), state)
+    assert first["review_id"].tolist() == [2, 1] and first["product_id"].tolist() == [7, 7]
+    (then,) = merge((7,), new((3, 1.0, "c", None), (4, 2.0, "d", 30), (2, None, None, 30)), state)
+    assert then["review_id"].tolist() == [3, 4, 2] and then["rank"].tolist() == [1, 2, 3]
+    assert state.get == ([3, 4, 2], [1.0, 2.0, None], ["c", "d", None], [None, 30, 30])
