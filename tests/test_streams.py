@@ -112,3 +112,14 @@ def test_merging_a_window_makes_no_data_frame_but_the_result(monkeypatch):
     (then,) = merge((7,), new((3, 1.0, "c", None), (4, 2.0, "d", 30), (2, None, None, 30)), state)
     assert then["review_id"].tolist() == [3, 4, 2] and then["rank"].tolist() == [1, 2, 3]
     assert state.get == ([3, 4, 2], [1.0, 2.0, None], ["c", "d", None], [None, 30, 30])
+
+
+def test_a_batch_stores_only_the_changes_of_its_state(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        jobs._prepare(spark)
+        assert spark.conf.get(key) == "true"
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
